@@ -74,12 +74,11 @@ def java_string_hash(s: Column | str) -> Column:
             cp > 0xFFFF, (h * 961 + high * 31 + low) % _TWO_32
         ).otherwise((h * 31 + cp) % _TWO_32)
 
-    unsigned = F.when(_col(s) == "", F.lit(0).cast("bigint")).otherwise(
-        F.aggregate(chars, F.lit(0).cast("bigint"), step)
-    )
-    return (
-        F.when(unsigned >= _TWO_31, unsigned - _TWO_32).otherwise(unsigned).cast("int")
-    )
+    def signed(h: Column) -> Column:
+        return ((h + _TWO_31) % _TWO_32 - _TWO_31).cast("int")
+
+    # The empty string splits into [""], whose single step adds 0.
+    return F.aggregate(chars, F.lit(0).cast("bigint"), step, signed)
 
 
 def hash_bucket(s: Column | str, n: int) -> Column:

@@ -12,4 +12,13 @@ through all of them.  Sub-packages:
 * ``streaming``  the same jobs kept current over file streams
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions defined in this package (user-function examples, the pandas aggregates
+# and the streaming state function) travel to Python workers by value, so the
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

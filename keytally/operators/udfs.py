@@ -10,20 +10,13 @@ reduced groups.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 
-# Functions defined in this package travel to Python workers by value, so workers
-# need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules["keytally"])
-
-
 def scalar_function(fn: Callable, return_type: DataType | str, *,
                     vectorized: bool = False) -> Callable[..., Column]:
     """Wrap ``fn`` as a column function of any number of columns or literals.

@@ -20,6 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The six ASCII white-space characters: space, tab, LF, VT, FF, CR (Java's \s).
+ASCII_WS_CHARS = " \t\n\x0b\f\r"
 ASCII_WS_CLASS = r"[ \t\n\x0B\f\r]"
 
 _TWO_32 = 1 << 32
@@ -49,7 +50,7 @@ def split_tokens(s: Column | str) -> Column:
     not split.  NULL gives NULL.
     """
     lowered = F.lower(_col(s))
-    stripped = F.regexp_replace(lowered, ASCII_WS_CLASS + r"+\z", "")
+    stripped = F.rtrim(lowered, F.lit(ASCII_WS_CHARS))
     return (
         F.when(lowered == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

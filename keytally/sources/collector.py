@@ -21,17 +21,23 @@ MIN_FIELDS = 4
 
 
 def _fields(line: Column) -> Column:
-    body = F.regexp_replace(F.regexp_replace(line, r"\r\z", ""), r"\t+\z", "")
-    # Splitting into at most five pieces is enough: four named fields plus the rest.
-    return F.when(body == "", F.array().cast("array<string>")).otherwise(
-        F.split(body, "\t", MIN_FIELDS + 1)
-    )
+    """The line's fields: one trailing CR dropped, trailing tabs (empty fields)
+    dropped, then split at tabs into at most five pieces (four fields and the rest).
+    An empty remainder splits into ``[""]``, which ``_count`` reads as zero fields."""
+    no_cr = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return F.split(F.rtrim(no_cr, F.lit("\t")), "\t", MIN_FIELDS + 1)
+
+
+def _count(fields: Column) -> Column:
+    return F.when((F.size(fields) == 1) & (fields.getItem(0) == ""), F.lit(0)).otherwise(
+        F.size(fields)
+    ).cast("int")
 
 
 def field_count(line: Column | str) -> Column:
     """Number of fields of a line after the collector rules, exact below four."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.size(_fields(line))
+    return _count(_fields(line))
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -39,17 +45,19 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     The four fields are NULL on malformed lines and never NULL on well-formed ones.
     Other columns pass through, so ``line_id``, ``file_name`` and ``landed_at`` stay.
+    The field array is produced by exploding a one-element array, which makes it a
+    generated column: filters on the fields then read it instead of splitting the
+    line again, so each line is split once.
     """
-    fields = _fields(F.col(line_col))
-    parsed = lines.withColumn("_fields", fields)
-    n = F.size(F.col("_fields"))
+    parsed = lines.select("*", F.explode(F.array(_fields(F.col(line_col)))).alias("_fields"))
+    fields = F.col("_fields")
+    n = _count(fields)
     named = {
-        name: F.when(n >= MIN_FIELDS, F.try_element_at(F.col("_fields"), F.lit(i + 1)))
-        for i, name in enumerate(FIELD_NAMES)
+        name: F.when(n >= MIN_FIELDS, fields.getItem(i)) for i, name in enumerate(FIELD_NAMES)
     }
     return (
-        parsed.withColumn("field_count", n.cast("int"))
-        .withColumn("malformed", n < MIN_FIELDS)
+        parsed.withColumn("field_count", n)
+        .withColumn("malformed", F.col("field_count") < MIN_FIELDS)
         .withColumns(named)
         .drop("_fields")
     )

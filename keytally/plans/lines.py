@@ -19,7 +19,7 @@ from keytally.sources.tables import ACTIVITY_LINES, read_table
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, ACTIVITY_LINES)
+    return read_table(spark, data_dir, ACTIVITY_LINES, spread_by="line_id")
 
 
 def activity_from_lines(df: DataFrame, order: str = "line_id") -> DataFrame:

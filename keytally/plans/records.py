@@ -30,7 +30,7 @@ RECORD_COLUMNS = ["rec_id", "city_id", "school_id", "user_id", "cnt", "loaded_at
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, ACTIVITY_RECORDS)
+    return read_table(spark, data_dir, ACTIVITY_RECORDS, spread_by="rec_id")
 
 
 def with_count(df: DataFrame, out: str = "n") -> DataFrame:
@@ -188,10 +188,9 @@ def top_users(df: DataFrame, k: int = 3) -> DataFrame:
         with_count(df.filter(F.col("user_id").isNotNull()), "cnt_n"),
         ["city_id", "user_id"], "cnt_n", "rec_id", keep_order=False,
     )
-    w = Window.partitionBy("city_id").orderBy(
-        F.col("cnt_n").desc(), code_unit_key("user_id").asc()
-    )
-    ranked = latest.withColumn("rnk", F.row_number().over(w)).filter(F.col("rnk") <= k)
+    w = Window.partitionBy("city_id").orderBy(F.col("cnt_n").desc(), F.col("_uk").asc())
+    keyed = latest.withColumn("_uk", code_unit_key("user_id"))
+    ranked = keyed.withColumn("rnk", F.row_number().over(w)).filter(F.col("rnk") <= k)
     return ranked.select(
         "city_id", F.col("rnk").cast("int"), "user_id", F.col("cnt_n").cast("int").alias("cnt")
     )

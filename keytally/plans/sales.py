@@ -20,7 +20,7 @@ DEFAULT_RANGE = DateRange.of("2015-01-01", "2015-12-31")
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, SALE_RECORDS)
+    return read_table(spark, data_dir, SALE_RECORDS, spread_by="id")
 
 
 def with_sale_day(df: DataFrame, out: str = "day") -> DataFrame:

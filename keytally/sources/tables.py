@@ -21,6 +21,25 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` from the data folder ``base``."""
-    return spark.read.parquet(table_path(base, name))
+def read_table(spark: SparkSession, base: str, name: str, spread_by: str | None = None
+               ) -> DataFrame:
+    """The Parquet table ``name`` from the data folder ``base``.
+
+    With ``spread_by`` (a unique column), a scan that yields fewer partitions than
+    the cluster has task slots (a small file with a single row group) is
+    hash-partitioned on that column, so per-row work before the first shuffle runs
+    on every core.  A large table already scans in many partitions and is left as
+    it is, so this never adds a shuffle at scale.
+    """
+    df = spark.read.parquet(table_path(base, name))
+    if spread_by is None:
+        return df
+    return spread(df, spread_by)
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` when it has fewer partitions than task slots."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, key)

@@ -116,15 +116,24 @@ def user_city_spread(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_users_per_city(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per city, a HyperLogLog++ estimate of distinct users.
-
-    ``rsd=0.01`` keeps every estimate within a few percent; the sketch has a fixed
-    size per city and merges partially, so a hot city costs no more than others.
+def approx_users_per_city(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000
+                          ) -> DataFrame:
+    """Per city, an estimate of distinct users within a few percent for every city.
+
+    A HyperLogLog++ sketch per city (fixed size, merged partially, so a hot city
+    costs no more than others) gives the estimate.  A sketch can be off by one user
+    when two users share a register, which is too much for a city of a handful of
+    users, so cities estimated below ``exact_below`` are counted exactly; that second
+    pass only moves distinct (city, user) pairs of those small cities.
     """
-    act = activity_from_lines(df)
-    return act.groupBy("city_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_est")
+    act = activity_from_lines(df).select("city_id", "user_id")
+    est = act.groupBy("city_id").agg(F.approx_count_distinct("user_id", rsd).alias("est"))
+    small = est.filter(F.col("est") < exact_below).select("city_id")
+    exact = act.join(small, "city_id", "left_semi").groupBy("city_id").agg(
+        F.count_distinct("user_id").alias("exact")
+    )
+    return est.join(exact, "city_id", "left").select(
+        "city_id", F.coalesce("exact", "est").cast("double").alias("users_est")
     )
 
 

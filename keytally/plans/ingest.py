@@ -9,8 +9,9 @@ All outputs are Parquet or text folders that a rerun rewrites in place:
 * ``export_city_rollup`` writes ``(city_id,cnt)`` text lines in rollup order.
 * ``upsert_latest_by_day`` keeps a table keyed by (city, user) with the count from
   the largest ``line_id`` seen so far, merging one landing day at a time; every day
-  becomes a snapshot folder and a commit-log row, so a stopped run resumes at the
-  first day without a commit and a rerun of a merged day changes nothing.
+  becomes a snapshot folder that appears only when its write has committed, so a
+  stopped run resumes at the first day without a snapshot and a rerun of a merged
+  day changes nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from keytally.functions.numbers import count_or_zero, parse_int32
 from keytally.plans.lines import city_rollup, lines
+from keytally.sources.tables import ACTIVITY_LINES, read_table
 from keytally.session import work_folder
 from keytally.sources import collector
 from keytally.sources.sinks import read_parquet_or_none, write_partitions, write_text_lines
@@ -87,20 +89,26 @@ def export_city_rollup(df: DataFrame, out_dir: str, constant: int = 70) -> DataF
 
 # --- day-by-day upsert ---------------------------------------------------------------------
 
-def _snapshot_dir(root: str, day: str) -> str:
-    return os.path.join(root, "snapshots", f"day={day}")
+def _snapshots(root: str) -> str:
+    return os.path.join(root, "snapshots")
 
 
-def _commit_dir(root: str) -> str:
-    return os.path.join(root, "commits")
+def _snapshot_dir(root: str, day: str) -> str:
+    return os.path.join(_snapshots(root), f"day={day}")
 
 
 def committed_days(spark: SparkSession, root: str) -> list[str]:
-    """Landing days already merged into the table at ``root``, in order."""
-    log = read_parquet_or_none(spark, _commit_dir(root))
-    if log is None:
+    """Landing days already merged into the table at ``root``, in order.
+
+    A day counts once its snapshot folder holds data files, which the output
+    committer moves into place only when the whole write has succeeded; a write
+    that stopped midway leaves no visible files and the day is merged again.
+    Partition values come from the file listing, so no data is read.
+    """
+    stored = read_parquet_or_none(spark, _snapshots(root))
+    if stored is None or "day" not in stored.columns:
         return []
-    return sorted(r.day for r in log.select("day").distinct().collect())
+    return sorted(str(r.day) for r in stored.select("day").distinct().collect())
 
 
 def read_latest_table(spark: SparkSession, root: str) -> DataFrame | None:
@@ -124,15 +132,10 @@ def _merge_and_commit(spark: SparkSession, root: str, day: str, last_day: str |
                       batch: DataFrame) -> None:
     state = spark.read.parquet(_snapshot_dir(root, last_day)) if last_day else None
     merge_latest(state, batch).write.mode("overwrite").parquet(_snapshot_dir(root, day))
-    spark.createDataFrame([(day,)], "day string").write.mode("append").parquet(_commit_dir(root))
 
 
 def merge_day(spark: SparkSession, root: str, day: str, batch: DataFrame) -> DataFrame:
-    """Merge one landing day's batch and commit it; a committed day is left as it is.
-
-    The snapshot is written before its commit row, so a stop between the two leaves
-    the day uncommitted and the next run writes the snapshot again.
-    """
+    """Merge one landing day's batch and commit it; a committed day is left as it is."""
     done = committed_days(spark, root)
     if day not in done:
         if done and day < done[-1]:
@@ -181,7 +184,9 @@ def upsert_latest_by_day(df: DataFrame, root: str) -> DataFrame:
 # --- jobs: (spark, data_dir) -> DataFrame --------------------------------------------
 
 def activity_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    typed, _ = ingest_lines(lines(spark, data_dir), work_folder(spark, "activity_ingest"))
+    # Read as stored: the partitioned write then opens one file per day and task.
+    source = read_table(spark, data_dir, ACTIVITY_LINES)
+    typed, _ = ingest_lines(source, work_folder(spark, "activity_ingest"))
     return typed
 
 
@@ -190,4 +195,5 @@ def city_rollup_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_count_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return upsert_latest_by_day(lines(spark, data_dir), work_folder(spark, "latest_count_upsert"))
+    source = read_table(spark, data_dir, ACTIVITY_LINES)
+    return upsert_latest_by_day(source, work_folder(spark, "latest_count_upsert"))

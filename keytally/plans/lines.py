@@ -72,7 +72,7 @@ def city_rollup(df: DataFrame, constant: int = 70, order: str = "line_id") -> Da
 
 def city_rollup_with_buckets(df: DataFrame, constant: int = 70, salts: int = 10,
                              buckets: int = 2) -> DataFrame:
-    """The rollup chained as the original job runs it: latest counts per user, a
+    """The rollup as a chain of distribution steps: latest counts per user, a
     salted two-level sum per city, city totals placed in hash buckets, then the
     expansion and the ordered numbering.  ``bucket`` is the partition each city
     total sat in."""

@@ -137,6 +137,20 @@ def approx_users_per_city(df: DataFrame, rsd: float = 0.01, exact_below: int = 1
     )
 
 
+def user_first_seen(df: DataFrame) -> DataFrame:
+    """Per (city, user): the first well-formed line, the day it landed, and all lines.
+
+    One hash aggregate with partial phase (``min`` and ``min_by`` over the unique
+    ``line_id``), so a hot city or user is collapsed inside each task.
+    """
+    parsed = collector.well_formed(df.select("line_id", "landed_at", "line"))
+    return parsed.groupBy("city_id", "user_id").agg(
+        F.min("line_id").alias("first_line_id"),
+        F.to_date(F.min_by("landed_at", "line_id")).alias("first_landed"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+
+
 def duplicate_lines(df: DataFrame) -> DataFrame:
     """Line texts that occur more than once, with copies and first and last ids."""
     return (
@@ -199,6 +213,10 @@ def approx_users_per_city_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_users_per_city(lines(spark, data_dir))
 
 
+def user_first_seen_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return user_first_seen(lines(spark, data_dir))
+
+
 def duplicate_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_lines(lines(spark, data_dir))
 

@@ -74,6 +74,22 @@ def unreadable_dates(df: DataFrame) -> DataFrame:
     return df.filter(parse_date_text("sale_date").isNull()).select("id", "sale_date")
 
 
+def refunds_by_state(df: DataFrame, rng: DateRange = DEFAULT_RANGE) -> DataFrame:
+    """Per region code: refund rows (negative sales) and their total in the range and
+    in the same range a year earlier, to read growth against refunds."""
+    prev = rng.previous_year()
+    day = parse_date_text("sale_date")
+    refund = F.col("sales") < 0
+    typed = df.select("state", "sales", day.alias("day"))
+    cur_in, prev_in = rng.contains(F.col("day")), prev.contains(F.col("day"))
+    return typed.groupBy("state").agg(
+        F.count_if(cur_in & refund).alias("cur_refunds"),
+        F.coalesce(F.sum(F.when(cur_in & refund, F.col("sales"))), F.lit(0.0)).alias("cur_refund_total"),
+        F.count_if(prev_in & refund).alias("prev_refunds"),
+        F.coalesce(F.sum(F.when(prev_in & refund, F.col("sales"))), F.lit(0.0)).alias("prev_refund_total"),
+    )
+
+
 def sales_quartiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per region code: the number of non-NULL sales and approximate quartiles."""
     q = F.percentile_approx("sales", [0.25, 0.5, 0.75], accuracy)
@@ -126,5 +142,9 @@ def sale_date_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return unreadable_dates(sales(spark, data_dir))
 
 
+def refunds_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refunds_by_state(sales(spark, data_dir), DEFAULT_RANGE)
+
+
 def approx_sales_quantiles_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_quartiles(sales(spark, data_dir))

@@ -116,12 +116,13 @@ def user_city_spread(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_users_per_city(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000
+def approx_users_per_city(df: DataFrame, rsd: float = 0.015, exact_below: int = 1000
                           ) -> DataFrame:
     """Per city, an estimate of distinct users within a few percent for every city.
 
     A HyperLogLog++ sketch per city (fixed size, merged partially, so a hot city
-    costs no more than others) gives the estimate.  A sketch can be off by one user
+    costs no more than others) gives the estimate; ``rsd=0.015`` means 8192
+    registers, a standard error of about 1.2%, so 5% is four standard errors.  A sketch can be off by one user
     when two users share a register, which is too much for a city of a handful of
     users, so cities estimated below ``exact_below`` are counted exactly; that second
     pass only moves distinct (city, user) pairs of those small cities.

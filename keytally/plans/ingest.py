@@ -74,14 +74,16 @@ def render_rollup_lines(rollup: DataFrame) -> DataFrame:
     return rollup.select("pos", text.alias("line"))
 
 
-def export_city_rollup(df: DataFrame, out_dir: str, constant: int = 70) -> DataFrame:
+def export_city_rollup(df: DataFrame, out_dir: str, constant: int = 70,
+                       quarantine_dir: str | None = None) -> DataFrame:
     """Write the ordered city rollup of collector lines as text into ``out_dir``.
 
     The lines are range-partitioned by position and sorted inside each partition, so
     reading the folder back file by file, in file-name order, gives rollup order.
-    Returns the rendered ``(pos, line)`` rows.
+    Malformed lines go to ``quarantine_dir`` when given.  Returns the rendered
+    ``(pos, line)`` rows.
     """
-    rendered = render_rollup_lines(city_rollup(df, constant))
+    rendered = render_rollup_lines(city_rollup(df, constant, quarantine_dir=quarantine_dir))
     ordered = rendered.repartitionByRange("pos").sortWithinPartitions("pos")
     write_text_lines(ordered, out_dir)
     return rendered
@@ -191,7 +193,9 @@ def activity_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_rollup_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_city_rollup(lines(spark, data_dir), work_folder(spark, "city_rollup_export"))
+    root = work_folder(spark, "city_rollup_export")
+    return export_city_rollup(lines(spark, data_dir), os.path.join(root, "lines"),
+                              quarantine_dir=os.path.join(root, "malformed"))
 
 
 def latest_count_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,18 @@ from pyspark.sql import functions as F
 
 from keytally.functions.numbers import count_or_zero
 from keytally.operators.aggregates import latest_per_key, latest_per_key_sum, salted_sum
-from keytally.operators.layout import code_unit_key, hash_order, number_rows, place_in_buckets
+from collections.abc import Callable
+
+from keytally.operators.layout import (
+    SortKey,
+    code_unit_key,
+    hash_order,
+    number_rows,
+    place_in_buckets,
+)
 from keytally.operators.transforms import expand_with_constant
 from keytally.sources import collector
+from keytally.session import work_folder
 from keytally.sources.tables import ACTIVITY_LINES, read_table
 
 
@@ -46,6 +55,13 @@ def malformed_lines(df: DataFrame) -> DataFrame:
     return bad.select("line_id", "file_name", "field_count", "line")
 
 
+def set_aside_malformed(df: DataFrame, quarantine_dir: str) -> DataFrame:
+    """Write the malformed lines to ``quarantine_dir`` (replacing what it held) and
+    return them as stored, so no line is lost silently."""
+    malformed_lines(df).write.mode("overwrite").parquet(quarantine_dir)
+    return df.sparkSession.read.parquet(quarantine_dir)
+
+
 def latest_counts(df: DataFrame, order: str = "line_id") -> DataFrame:
     """Per (city, user): the latest line's ``order`` value and its count."""
     latest = latest_per_key(activity_from_lines(df, order), ["city_id", "user_id"], "n", order)
@@ -59,15 +75,22 @@ def city_totals(df: DataFrame, order: str = "line_id") -> DataFrame:
     )
 
 
-def city_rollup(df: DataFrame, constant: int = 70, order: str = "line_id") -> DataFrame:
+def city_rollup(df: DataFrame, constant: int = 70, order: str = "line_id",
+                sort: Callable[[str, str], list[SortKey]] = hash_order,
+                quarantine_dir: str | None = None) -> DataFrame:
     """Collector lines to two ordered rows per city: the latest-count total and the
-    constant, numbered by Java hash of the city, then value descending, then city.
+    constant, numbered by ``sort`` (default: Java hash of the city, then value
+    descending, then city).  ``order`` is the column giving file order (``line_id``,
+    or ``line_order`` from text files).  With ``quarantine_dir`` the malformed lines
+    are written there first.
 
     Plan: scan (pruned to ``line_id``, ``line``) -> parse -> hash aggregate by city
     and user -> hash aggregate by city -> expand -> range-partitioned sort.
     """
+    if quarantine_dir is not None:
+        set_aside_malformed(df, quarantine_dir)
     expanded = expand_with_constant(city_totals(df, order), "city_id", "cnt", constant)
-    return number_rows(expanded, hash_order("city_id", "cnt"))
+    return number_rows(expanded, sort("city_id", "cnt"))
 
 
 def city_rollup_with_buckets(df: DataFrame, constant: int = 70, salts: int = 10,
@@ -179,7 +202,9 @@ def file_load_audit(df: DataFrame) -> DataFrame:
 # --- jobs: (spark, data_dir) -> DataFrame --------------------------------------------
 
 def tsv_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scanned_fields(lines(spark, data_dir))
+    source = lines(spark, data_dir)
+    set_aside_malformed(source, work_folder(spark, "tsv_scan_malformed"))
+    return scanned_fields(source)
 
 
 def malformed_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +216,8 @@ def latest_count_per_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return city_rollup(lines(spark, data_dir), 70)
+    return city_rollup(lines(spark, data_dir), 70,
+                       quarantine_dir=work_folder(spark, "city_rollup_malformed"))
 
 
 def city_rollup_with_buckets_job(spark: SparkSession, data_dir: str) -> DataFrame:

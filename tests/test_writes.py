@@ -95,6 +95,14 @@ def test_upsert_resumes_after_a_stop(spark, small_dir):
     assert_same_rows(table, small_dir, sql_text("latest_count_per_user"))
 
 
+def test_rollup_sets_malformed_lines_aside(spark, odd_dir):
+    quarantine = fresh("quarantine")
+    src = read_table(spark, odd_dir, ACTIVITY_LINES)
+    rollup = lines.city_rollup(src, quarantine_dir=quarantine)
+    assert_same_rows(rollup, odd_dir, sql_text("city_rollup"))
+    assert_same_rows(spark.read.parquet(quarantine), odd_dir, sql_text("malformed_lines"))
+
+
 def test_rollup_from_text_files_equals_table(spark, small_dir, tmp_path):
     """Collector lines written as real text files read back to the same rollup."""
     from keytally.sources.collector import read_collector_files

@@ -93,6 +93,22 @@ def city_rollup(df: DataFrame, constant: int = 70, order: str = "line_id",
     return number_rows(expanded, sort("city_id", "cnt"))
 
 
+def city_rollup_from_text(spark: SparkSession, path: str, constant: int = 70,
+                          quarantine_dir: str | None = None) -> DataFrame:
+    """The ordered city rollup straight from collector text files under ``path``.
+
+    Lines keep file order (file name, then position in the file), which decides the
+    latest count of a user; malformed lines go to ``quarantine_dir`` when given.
+    """
+    files = collector.read_collector_files(spark, path)
+    if quarantine_dir is not None:
+        bad = collector.malformed(files).select(
+            F.col("file_name"), F.col("line_order"), "field_count", "line"
+        )
+        bad.write.mode("overwrite").parquet(quarantine_dir)
+    return city_rollup(files, constant, order="line_order")
+
+
 def city_rollup_with_buckets(df: DataFrame, constant: int = 70, salts: int = 10,
                              buckets: int = 2) -> DataFrame:
     """The rollup as a chain of distribution steps: latest counts per user, a

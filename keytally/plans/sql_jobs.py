@@ -139,6 +139,18 @@ def year_on_year_sql(spark: SparkSession, view: str = SALE_RECORDS,
     """)
 
 
+ALL_TABLES = (ACTIVITY_RECORDS, LEARNERS, SALE_RECORDS)
+
+
+def query_views(spark: SparkSession, data_dir: str, sql: str,
+                tables: tuple[str, ...] = ALL_TABLES) -> DataFrame:
+    """Answer ad hoc SQL over the tables of ``data_dir``, each registered as a view
+    under its own name, with the column functions registered too."""
+    register_views(spark, data_dir, tables)
+    register_functions(spark)
+    return spark.sql(sql)
+
+
 def view_row_counts(spark: SparkSession, views: tuple[str, ...]) -> DataFrame:
     """Ad hoc SQL over registered views: the number of rows in each."""
     parts = [f"SELECT '{v}' AS view_name, count(*) AS row_count FROM {v}" for v in views]

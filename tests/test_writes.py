@@ -121,3 +121,31 @@ def test_rollup_from_text_files_equals_table(spark, small_dir, tmp_path):
     from_table = lines.city_totals(src)
     assert from_files.exceptAll(from_table).count() == 0
     assert from_table.exceptAll(from_files).count() == 0
+
+
+def test_rollup_straight_from_text_files(spark, small_dir, tmp_path):
+    src = read_table(spark, small_dir, ACTIVITY_LINES)
+    folder = tmp_path / "collector"
+    folder.mkdir()
+    groups = {}
+    for r in src.orderBy("line_id").collect():
+        groups.setdefault((r.file_name, r.landed_at), []).append(r)
+    for i, (_, rows) in enumerate(sorted(groups.items(), key=lambda kv: kv[1][0].line_id)):
+        with open(folder / f"batch-{i:06d}.tsv", "w", encoding="utf-8", newline="") as fh:
+            fh.write("".join(r.line + "\n" for r in rows))
+    quarantine = str(tmp_path / "malformed")
+    rollup = lines.city_rollup_from_text(spark, str(folder), quarantine_dir=quarantine)
+    assert_same_rows(rollup, small_dir, sql_text("city_rollup"))
+    assert spark.read.parquet(quarantine).count() == lines.malformed_lines(src).count()
+
+
+def test_ad_hoc_sql_over_views(spark, small_dir):
+    from keytally.plans import sql_jobs
+
+    df = sql_jobs.query_views(
+        spark, small_dir,
+        "SELECT count(*) AS n, sum(count_or_zero(cnt)) AS total FROM activity_records",
+    )
+    row = df.first()
+    assert row.n == spark.read.parquet(f"{small_dir}/activity_records.parquet").count()
+    assert row.total is not None

@@ -33,6 +33,7 @@ MALFORMED_KIND = "malformed"
 TYPED_COLUMNS = ["line_id", "file_name", "landed_at", "city_id", "school_id", "user_id",
                  "cnt_text", "cnt"]
 QUARANTINE_COLUMNS = ["line_id", "file_name", "landed_at", "field_count", "line"]
+LATEST_SCHEMA = "city_id string, user_id string, line_id bigint, cnt int"
 
 
 # --- typed ingest with quarantine ------------------------------------------------------
@@ -132,7 +133,10 @@ def merge_latest(state: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 def _merge_and_commit(spark: SparkSession, root: str, day: str, last_day: str | None,
                       batch: DataFrame) -> None:
-    state = spark.read.parquet(_snapshot_dir(root, last_day)) if last_day else None
+    state = (
+        spark.read.schema(LATEST_SCHEMA).parquet(_snapshot_dir(root, last_day))
+        if last_day else None
+    )
     merge_latest(state, batch).write.mode("overwrite").parquet(_snapshot_dir(root, day))
 
 
@@ -179,7 +183,7 @@ def upsert_latest_by_day(df: DataFrame, root: str) -> DataFrame:
         last = day
     table = read_latest_table(spark, root)
     if table is None:
-        return spark.createDataFrame([], "city_id string, user_id string, line_id bigint, cnt int")
+        return spark.createDataFrame([], LATEST_SCHEMA)
     return table.select("city_id", "user_id", "line_id", "cnt")
 
 

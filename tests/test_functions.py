@@ -277,3 +277,12 @@ def test_text_profile_three_routes(spark):
         ("张三峰", 3)]
     kept = sql_jobs.long_name_filter(spark, df, 2).collect()
     assert [tuple(r) for r in kept] == [PEOPLE[0]]
+
+
+def test_placement_jobs_partition_counts(spark, small_dir):
+    rebalanced = record_jobs.rebalance_job(spark, small_dir)
+    assert rebalanced.rdd.getNumPartitions() == 2
+    buckets = record_jobs.hash_bucket_job(spark, small_dir)
+    assert buckets.rdd.getNumPartitions() == 2
+    placed = buckets.select("bucket", F.spark_partition_id().alias("p")).collect()
+    assert all(r.bucket == r.p for r in placed)

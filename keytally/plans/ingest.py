@@ -22,6 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.functions.numbers import count_or_zero, parse_int32
+from keytally.operators.aggregates import latest_per_key_sum
+from keytally.operators.layout import hash_order, number_rows
+from keytally.operators.transforms import expand_with_constant
 from keytally.plans.lines import city_rollup, lines
 from keytally.sources.tables import ACTIVITY_LINES, read_table
 from keytally.session import work_folder
@@ -66,6 +69,20 @@ def read_ingested(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataF
     return typed, quarantine
 
 
+def city_rollup_from_ingested(typed: DataFrame, constant: int = 70) -> DataFrame:
+    """The ordered city rollup from the typed activity table of ``ingest_lines``.
+
+    Ingesting once writes typed rows and the quarantine in a single pass over the
+    raw text; the rollup then reads only ``line_id``, ``city_id``, ``user_id`` and
+    ``cnt`` from Parquet instead of scanning and splitting the lines again.
+    """
+    rows = typed.select("line_id", "city_id", "user_id",
+                        F.coalesce("cnt", F.lit(0)).alias("n"))
+    totals = latest_per_key_sum(rows, "city_id", "user_id", "n", "line_id", out="cnt")
+    expanded = expand_with_constant(totals, "city_id", "cnt", constant)
+    return number_rows(expanded, hash_order("city_id", "cnt"))
+
+
 # --- rollup export -----------------------------------------------------------------------
 
 def render_rollup_lines(rollup: DataFrame) -> DataFrame:

@@ -42,6 +42,11 @@ def test_ingest_typed_and_quarantine(spark, odd_dir):
     assert typed2.select("line_id").distinct().count() == n_typed
 
 
+def test_rollup_from_ingested_table(spark, odd_dir):
+    typed, _ = ingest.ingest_lines(read_table(spark, odd_dir, ACTIVITY_LINES), fresh("typed"))
+    assert_same_rows(ingest.city_rollup_from_ingested(typed), odd_dir, sql_text("city_rollup"))
+
+
 def test_ingest_sql_matches_inline(small_dir):
     from tests.compare import duck
 

@@ -191,6 +191,38 @@ def user_first_seen(df: DataFrame) -> DataFrame:
     )
 
 
+def city_totals_by_landing_day(df: DataFrame) -> DataFrame:
+    """Per city and landing day: the latest-count total as of the end of that day and
+    the change from the city's previous landing day.
+
+    As of a day, a user's count is the count on the largest ``line_id`` among lines
+    landed up to that day, so a late file with small ids changes nothing.  Lines are
+    first reduced to one row per (city, user, landing day), so the windows over a
+    user's days see at most one row per calendar day however hot the user is; the
+    per-city running sum then runs over one row per (city, day).
+    """
+    act = collector.well_formed(df.select("line_id", "landed_at", "line")).select(
+        "city_id", "user_id", "line_id", F.to_date("landed_at").alias("day"),
+        count_or_zero("cnt_text").alias("n"),
+    )
+    daily = act.groupBy("city_id", "user_id", "day").agg(
+        F.max("line_id").alias("line_id"), F.max_by("n", "line_id").alias("n")
+    )
+    upto = (Window.partitionBy("city_id", "user_id").orderBy("day")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    as_of = daily.withColumn("value", F.max_by("n", "line_id").over(upto))
+    prev = Window.partitionBy("city_id", "user_id").orderBy("day")
+    deltas = as_of.withColumn(
+        "delta", F.col("value") - F.coalesce(F.lag("value").over(prev), F.lit(0))
+    )
+    changes = deltas.groupBy("city_id", "day").agg(F.sum("delta").cast("bigint").alias("change"))
+    running = (Window.partitionBy("city_id").orderBy("day")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return changes.select(
+        "city_id", "day", F.sum("change").over(running).cast("bigint").alias("total"), "change"
+    )
+
+
 def duplicate_lines(df: DataFrame) -> DataFrame:
     """Line texts that occur more than once, with copies and first and last ids."""
     return (
@@ -260,6 +292,10 @@ def user_first_seen_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_first_seen(lines(spark, data_dir))
 
 
+def city_totals_by_landing_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return city_totals_by_landing_day(lines(spark, data_dir))
+
+
 def duplicate_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_lines(lines(spark, data_dir))
 

@@ -286,3 +286,13 @@ def test_placement_jobs_partition_counts(spark, small_dir):
     assert buckets.rdd.getNumPartitions() == 2
     placed = buckets.select("bucket", F.spark_partition_id().alias("p")).collect()
     assert all(r.bucket == r.p for r in placed)
+
+
+def test_totals_by_landing_day_end_at_the_rollup(spark, small_dir):
+    src = line_jobs.lines(spark, small_dir)
+    by_day = line_jobs.city_totals_by_landing_day(src)
+    last = by_day.groupBy("city_id").agg(F.max_by("total", "day").alias("cnt"))
+    final = line_jobs.city_totals(src)
+    assert last.exceptAll(final).count() == 0 and final.exceptAll(last).count() == 0
+    changes = by_day.groupBy("city_id").agg(F.sum("change").alias("cnt"))
+    assert changes.exceptAll(final).count() == 0

@@ -296,3 +296,15 @@ def test_totals_by_landing_day_end_at_the_rollup(spark, small_dir):
     assert last.exceptAll(final).count() == 0 and final.exceptAll(last).count() == 0
     changes = by_day.groupBy("city_id").agg(F.sum("change").alias("cnt"))
     assert changes.exceptAll(final).count() == 0
+
+
+def test_number_rows_with_a_hot_key(spark):
+    """A third of the rows share the first sort key; positions stay dense and ordered."""
+    df = spark.range(0, 9000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 50).alias("k"),
+        F.col("id").alias("v"),
+    )
+    numbered = number_rows(df.repartition(9), [(F.col("k"), False), (F.col("v"), False)])
+    got = numbered.orderBy("pos").collect()
+    assert [r.pos for r in got] == list(range(1, 9001))
+    assert [(r.k, r.v) for r in got] == sorted((r.k, r.v) for r in got)

@@ -38,8 +38,15 @@ def read_table(spark: SparkSession, base: str, name: str, spread_by: str | None
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when it has fewer partitions than task slots."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    """Hash-partition ``df`` on ``key`` when it has fewer partitions than task slots.
+
+    Sessions without access to partition counts (Spark Connect) keep ``df`` as it is.
+    """
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if partitions >= slots:
         return df
     return df.repartition(slots, key)

@@ -25,7 +25,7 @@ from keytally.functions.numbers import count_or_zero, parse_int32
 from keytally.operators.aggregates import latest_per_key_sum
 from keytally.operators.layout import hash_order, number_rows
 from keytally.operators.transforms import expand_with_constant
-from keytally.plans.lines import city_rollup, lines
+from keytally.plans.lines import city_rollup, lines, set_aside_malformed
 from keytally.sources.tables import ACTIVITY_LINES, read_table
 from keytally.session import work_folder
 from keytally.sources import collector
@@ -215,8 +215,10 @@ def activity_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_rollup_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_folder(spark, "city_rollup_export")
-    return export_city_rollup(lines(spark, data_dir), os.path.join(root, "lines"),
-                              quarantine_dir=os.path.join(root, "malformed"))
+    # The quarantine is a filter and a write, cheapest on the table as stored.
+    set_aside_malformed(read_table(spark, data_dir, ACTIVITY_LINES),
+                        os.path.join(root, "malformed"))
+    return export_city_rollup(lines(spark, data_dir), os.path.join(root, "lines"))
 
 
 def latest_count_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:

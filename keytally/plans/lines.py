@@ -250,9 +250,10 @@ def file_load_audit(df: DataFrame) -> DataFrame:
 # --- jobs: (spark, data_dir) -> DataFrame --------------------------------------------
 
 def tsv_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    source = lines(spark, data_dir)
-    set_aside_malformed(source, work_folder(spark, "tsv_scan_malformed"))
-    return scanned_fields(source)
+    # The quarantine is a filter and a write, cheapest on the table as stored.
+    raw = read_table(spark, data_dir, ACTIVITY_LINES)
+    set_aside_malformed(raw, work_folder(spark, "tsv_scan_malformed"))
+    return scanned_fields(lines(spark, data_dir))
 
 
 def malformed_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,8 +265,10 @@ def latest_count_per_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return city_rollup(lines(spark, data_dir), 70,
-                       quarantine_dir=work_folder(spark, "city_rollup_malformed"))
+    # The quarantine is a filter and a write, cheapest on the table as stored.
+    raw = read_table(spark, data_dir, ACTIVITY_LINES)
+    set_aside_malformed(raw, work_folder(spark, "city_rollup_malformed"))
+    return city_rollup(lines(spark, data_dir), 70)
 
 
 def city_rollup_with_buckets_job(spark: SparkSession, data_dir: str) -> DataFrame:

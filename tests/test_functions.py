@@ -308,3 +308,16 @@ def test_number_rows_with_a_hot_key(spark):
     got = numbered.orderBy("pos").collect()
     assert [r.pos for r in got] == list(range(1, 9001))
     assert [(r.k, r.v) for r in got] == sorted((r.k, r.v) for r in got)
+
+
+def test_hash_collisions_are_listed(spark):
+    # City ids made up for this test: "Aa" and "BB" share Java hash 2112.
+    rows = [(i + 1, c, "s", "u", "1", dt.datetime(2016, 1, 1))
+            for i, c in enumerate(["Aa", "BB", "x", "Aa", None, "AaAa", "BBBB", "AaBB"])]
+    df = spark.createDataFrame(
+        rows, "rec_id bigint, city_id string, school_id string, user_id string, cnt string, "
+              "loaded_at timestamp")
+    got = {r.h: (r.cities, r.n) for r in record_jobs.hash_collisions(df).collect()}
+    assert got[2112] == (["Aa", "BB"], 2)
+    assert got[java_hash("AaAa")] == (["AaAa", "AaBB", "BBBB"], 3)
+    assert len(got) == 2

@@ -68,6 +68,20 @@ def well_formed(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return parse_lines(lines, line_col).filter(~F.col("malformed"))
 
 
+def fail_on_malformed(lines: DataFrame, line_col: str = "line", id_col: str = "line_id"
+                      ) -> DataFrame:
+    """Well-formed lines, failing the job at the first malformed one.
+
+    For runs that must stop rather than set lines aside.  The check sits inside the
+    filter, so column pruning cannot remove it.
+    """
+    parsed = parse_lines(lines, line_col)
+    message = F.concat(F.lit("malformed collector line "), F.col(id_col).cast("string"))
+    return parsed.filter(
+        F.when(F.col("malformed"), F.raise_error(message)).otherwise(F.lit(True))
+    )
+
+
 def malformed(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Only the lines that cannot give four fields, with their ``field_count``."""
     return parse_lines(lines, line_col).filter(F.col("malformed"))

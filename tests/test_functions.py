@@ -321,3 +321,11 @@ def test_hash_collisions_are_listed(spark):
     assert got[2112] == (["Aa", "BB"], 2)
     assert got[java_hash("AaAa")] == (["AaAa", "AaBB", "BBBB"], 3)
     assert len(got) == 2
+
+
+def test_fail_on_malformed(spark):
+    ok = collector.fail_on_malformed(lines_df(spark, ACTIVITY)).select("city_id")
+    assert ok.count() == len(ACTIVITY)
+    bad = collector.fail_on_malformed(lines_df(spark, ACTIVITY + ["c9\ts1"])).select("city_id")
+    with pytest.raises(Exception, match="malformed collector line 8"):
+        bad.collect()

@@ -78,3 +78,33 @@ def test_city_rollup_sql_split_into_parts(spark, odd_dir):
     split = sql_jobs.city_rollup_sql(spark, ACTIVITY_RECORDS, users_per_call=3)
     native = records.city_latest_totals(read_table(spark, odd_dir, ACTIVITY_RECORDS))
     assert split.exceptAll(native).count() == 0 and native.exceptAll(split).count() == 0
+
+
+def py_fields(line: str) -> list[str]:
+    body = line[:-1] if line.endswith("\r") else line
+    parts = body.split("\t")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_line_parsing_matches_python(spark):
+    import datetime as dt
+
+    from keytally.sources import collector
+
+    rnd = random.Random(11)
+    texts = ["".join(rnd.choice("ab\t\r x1") for _ in range(rnd.randint(0, 18)))
+             for _ in range(500)]
+    rows = [(i, "made-up.tsv", dt.datetime(2016, 1, 1), t) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "line_id bigint, file_name string, landed_at timestamp, "
+                                     "line string")
+    got = {r.line_id: r for r in collector.parse_lines(df).collect()}
+    for i, text in enumerate(texts):
+        fields = py_fields(text)
+        r = got[i]
+        assert r.malformed == (len(fields) < 4), repr(text)
+        if len(fields) < 4:
+            assert r.field_count == len(fields), repr(text)
+        else:
+            assert [r.city_id, r.school_id, r.user_id, r.cnt_text] == fields[:4], repr(text)

@@ -154,3 +154,19 @@ def test_ad_hoc_sql_over_views(spark, small_dir):
     row = df.first()
     assert row.n == spark.read.parquet(f"{small_dir}/activity_records.parquet").count()
     assert row.total is not None
+
+
+def test_collector_files_with_crlf_and_inner_cr(spark, tmp_path):
+    from keytally.sources import collector
+
+    folder = tmp_path / "crlf"
+    folder.mkdir()
+    # Collector text made up for this test: CRLF endings, a CR inside a field,
+    # a trailing tab before the CR and a blank line.
+    content = "c1\ts1\tu1\t5\r\nc1\ts\rx\tu2\t7\r\nc2\ts1\tu3\t9\t\r\n\r\nc3\ts1\r\n"
+    (folder / "a.tsv").write_bytes(content.encode("utf-8"))
+    files = collector.read_collector_files(spark, str(folder))
+    parsed = collector.parse_lines(files).orderBy("line_order").collect()
+    assert [r.field_count for r in parsed] == [4, 4, 4, 0, 2]
+    assert parsed[0].cnt_text == "5" and parsed[1].school_id == "s\rx"
+    assert parsed[2].cnt_text == "9"

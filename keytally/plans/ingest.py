@@ -207,8 +207,8 @@ def upsert_latest_by_day(df: DataFrame, root: str) -> DataFrame:
 # --- jobs: (spark, data_dir) -> DataFrame --------------------------------------------
 
 def activity_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Read as stored: the partitioned write then opens one file per day and task.
-    source = read_table(spark, data_dir, ACTIVITY_LINES)
+    # Spread by landing time: every task then writes only the days of its own files.
+    source = read_table(spark, data_dir, ACTIVITY_LINES, spread_by="landed_at")
     typed, _ = ingest_lines(source, work_folder(spark, "activity_ingest"))
     return typed
 

@@ -222,5 +222,6 @@ def city_rollup_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_count_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    source = read_table(spark, data_dir, ACTIVITY_LINES)
+    # Spread by landing time: the staging write then opens few day files per task.
+    source = read_table(spark, data_dir, ACTIVITY_LINES, spread_by="landed_at")
     return upsert_latest_by_day(source, work_folder(spark, "latest_count_upsert"))

@@ -46,9 +46,9 @@ def test_users_per_city_within_five_percent(spark, small_dir, mid_dir, which):
         assert abs(est[city] - n) <= 0.05 * n, (city, n, est[city])
 
 
-@pytest.mark.parametrize("which", ["small", "odd"])
-def test_count_quantile_ranks(spark, small_dir, odd_dir, which):
-    data_dir = small_dir if which == "small" else odd_dir
+@pytest.mark.parametrize("which", ["small", "odd", "mid"])
+def test_count_quantile_ranks(spark, small_dir, odd_dir, mid_dir, which):
+    data_dir = {"small": small_dir, "odd": odd_dir, "mid": mid_dir}[which]
     exact = {k: v for k, v in duck(data_dir, COUNTS_SQL)[1]}
     got = records.approx_count_quantiles_job(spark, data_dir).collect()
     assert {r.city_id for r in got} == set(exact)
@@ -58,9 +58,9 @@ def test_count_quantile_ranks(spark, small_dir, odd_dir, which):
         assert rank_ok(vals, r.p50, 0.5) and rank_ok(vals, r.p90, 0.9), r
 
 
-@pytest.mark.parametrize("which", ["small", "odd"])
-def test_sales_quartile_ranks(spark, small_dir, odd_dir, which):
-    data_dir = small_dir if which == "small" else odd_dir
+@pytest.mark.parametrize("which", ["small", "odd", "mid"])
+def test_sales_quartile_ranks(spark, small_dir, odd_dir, mid_dir, which):
+    data_dir = {"small": small_dir, "odd": odd_dir, "mid": mid_dir}[which]
     exact = {k: v for k, v in duck(data_dir, SALES_SQL)[1]}
     got = sales.approx_sales_quantiles_by_state_job(spark, data_dir).collect()
     assert {r.state for r in got} == set(exact)

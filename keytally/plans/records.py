@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from keytally.functions.numbers import count_or_zero, parse_int32
 from keytally.functions.text import hash_bucket as bucket_of
-from keytally.functions.text import java_string_hash
+from keytally.functions.text import java_string_hash, split_tokens
 from keytally.operators.aggregates import (
     latest_per_key,
     latest_per_key_sum,
@@ -237,6 +237,27 @@ def learner_totals(learners: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
+def activity_by_province(learners: DataFrame, activity: DataFrame) -> DataFrame:
+    """Per province (first lower-cased address token, NULL when the address has
+    none): learners, learners with any matched activity, and the sum of their latest
+    counts.
+
+    Built on ``learner_totals``: activity is reduced to one row per user before the
+    join, and the province grouping aggregates partially, so a large province is
+    collapsed inside each task.
+    """
+    totals = learner_totals(learners, activity)
+    places = learners.select(
+        "id", F.try_element_at(split_tokens("addr"), F.lit(1)).alias("province")
+    )
+    joined = places.join(totals.select("id", "total", "cities"), "id")
+    return joined.groupBy("province").agg(
+        F.count(F.lit(1)).alias("learners"),
+        F.count_if(F.col("cities") > 0).alias("active"),
+        F.sum("total").cast("bigint").alias("total"),
+    )
+
+
 # --- jobs: (spark, data_dir) -> DataFrame --------------------------------------------
 
 def coerce_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,3 +334,7 @@ def approx_count_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learner_activity_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return learner_totals(read_table(spark, data_dir, LEARNERS), records(spark, data_dir))
+
+
+def activity_by_province_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity_by_province(read_table(spark, data_dir, LEARNERS), records(spark, data_dir))

@@ -213,23 +213,30 @@ def count_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 # --- learners joined with activity ---------------------------------------------------
 
-def learner_totals(learners: DataFrame, activity: DataFrame) -> DataFrame:
-    """Per learner: name, the sum of their latest counts over cities, and cities.
+def user_totals(activity: DataFrame) -> DataFrame:
+    """Per learner id found in the activity: the sum of latest counts and the cities.
 
-    A user id matches a learner when it is the learner id in plain decimal.  The
-    latest counts are reduced to one row per user before the join, which Spark
-    plans as a shuffle join on the id (or broadcast when AQE sees a small side).
+    A user id matches when it is a learner id in plain decimal.  Activity is reduced
+    to one row per (city, user) and then one per user before anything is joined.
     """
     latest = latest_per_key(
         with_count(activity, "cnt_n"), ["city_id", "user_id"], "cnt_n", "rec_id",
         keep_order=False,
     )
     plain = latest.filter(F.col("user_id").rlike(r"^(0|[1-9][0-9]*)\z"))
-    per_user = plain.groupBy(F.col("user_id").try_cast("bigint").alias("id")).agg(
+    return plain.groupBy(F.col("user_id").try_cast("bigint").alias("id")).agg(
         F.sum("cnt_n").cast("bigint").alias("total"),
         F.count(F.lit(1)).alias("cities"),
     ).filter(F.col("id").isNotNull())
-    joined = learners.select("id", "name").join(per_user, "id", "left")
+
+
+def learner_totals(learners: DataFrame, activity: DataFrame) -> DataFrame:
+    """Per learner: name, the sum of their latest counts over cities, and cities.
+
+    The per-user totals are joined to the register on the numeric id; Spark plans
+    a shuffle join (or a broadcast when its size estimate is small).
+    """
+    joined = learners.select("id", "name").join(user_totals(activity), "id", "left")
     return joined.select(
         "id", "name",
         F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
@@ -242,19 +249,17 @@ def activity_by_province(learners: DataFrame, activity: DataFrame) -> DataFrame:
     none): learners, learners with any matched activity, and the sum of their latest
     counts.
 
-    Built on ``learner_totals``: activity is reduced to one row per user before the
-    join, and the province grouping aggregates partially, so a large province is
-    collapsed inside each task.
+    One join of the register with per-user totals, then a grouping that aggregates
+    partially, so a large province is collapsed inside each task.
     """
-    totals = learner_totals(learners, activity)
     places = learners.select(
         "id", F.try_element_at(split_tokens("addr"), F.lit(1)).alias("province")
     )
-    joined = places.join(totals.select("id", "total", "cities"), "id")
+    joined = places.join(user_totals(activity), "id", "left")
     return joined.groupBy("province").agg(
         F.count(F.lit(1)).alias("learners"),
-        F.count_if(F.col("cities") > 0).alias("active"),
-        F.sum("total").cast("bigint").alias("total"),
+        F.count_if(F.coalesce(F.col("cities"), F.lit(0)) > 0).alias("active"),
+        F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("total"),
     )
 
 

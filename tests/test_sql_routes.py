@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +79,17 @@ def test_native_plans_have_no_python(spark, small_dir):
     plan = sql_jobs.text_profile_sql(spark, LEARNERS)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert F is not None
+
+
+def test_vectorized_user_function_equals_native(spark, odd_dir):
+    from keytally.operators.udfs import scalar_function
+
+    def name_len(s: pd.Series) -> pd.Series:
+        return s.map(lambda v: None if v is None else len(v.encode("utf-16-le")) // 2,
+                     na_action="ignore").astype("Int32")
+
+    vectorized = scalar_function(name_len, "int", vectorized=True)
+    df = read_table(spark, odd_dir, LEARNERS).select("id", "name")
+    via_udf = df.select("id", vectorized("name").alias("n"))
+    native = df.select("id", utf16_length("name").alias("n"))
+    assert via_udf.exceptAll(native).count() == 0 and native.exceptAll(via_udf).count() == 0

@@ -329,3 +329,15 @@ def test_fail_on_malformed(spark):
     bad = collector.fail_on_malformed(lines_df(spark, ACTIVITY + ["c9\ts1"])).select("city_id")
     with pytest.raises(Exception, match="malformed collector line 8"):
         bad.collect()
+
+
+def test_number_rows_with_many_partitions_uses_a_join(spark, monkeypatch):
+    from keytally.operators import layout
+
+    monkeypatch.setattr(layout, "MAX_LITERAL_PARTITIONS", 0)
+    df = spark.range(0, 3000).select((F.col("id") % 13).alias("k"), F.col("id").alias("v"))
+    numbered = number_rows(df.repartition(6), [(F.col("k"), False), (F.col("v"), True)])
+    got = numbered.orderBy("pos").collect()
+    assert [r.pos for r in got] == list(range(1, 3001))
+    assert [(r.k, r.v) for r in got] == sorted(((r.k, r.v) for r in got),
+                                               key=lambda kv: (kv[0], -kv[1]))

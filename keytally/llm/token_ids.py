@@ -7,15 +7,17 @@ corpus repeat; each task therefore encodes a word once and looks it up afterward
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 600_000
 KNOWN_CHARACTERS = 16_000_000
 
 _SPACES_TOGETHER = re.compile(r"\s\s")
@@ -27,6 +29,29 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+class Words(dict):
+    """Numbers words in the order in which they are first asked for, and lists the new ones."""
+
+    def __init__(self, words: Sequence[str] = ()):
+        super().__init__(zip(words, range(len(words))))
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        number = self[word] = len(self)
+        return number
+
+
+def byte_letters() -> dict[int, str]:
+    """The printable character by which byte-level BPE names each byte."""
+    named = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in named]
+    return {b: chr(b) for b in named} | {b: chr(256 + n) for n, b in enumerate(others)}
+
+
+BYTE_LETTERS = byte_letters()
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers a bounded number of words.
 
@@ -39,29 +64,44 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        # A space and letters are never split before the merges, which can then be applied directly.
+        self.merges = Tokenizer(self.tokenizer.model)
         self.known_words = known_words
-        self.forget()
+        self.known, self.characters = Words(), 0
+        self.starts, self.ids, self.uses = np.zeros(1, np.int64), np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.characters = 0
-        self.starts = np.zeros(1, np.int64)
-        self.ids = np.zeros(0, np.uint32)
-
-    def learn(self, words: set[str]) -> None:
-        """Encode ``words``; ``starts`` and ``ids`` then hold them after the known ones."""
-        new = list(words)
-        encoded = self.tokenizer.encode_batch_fast(
-            [w[1:] if w[:1] == " " else " " + w for w in new], add_special_tokens=False)
-        ids = [e.ids for e in encoded]
-        ends = np.cumsum([len(i) for i in ids], dtype=np.int64) + len(self.ids)
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        """Keep the words that came more than once, or none if those are most of them."""
+        often = np.flatnonzero(self.uses > 1)
+        often = often if len(often) < self.known_words // 2 and self.characters < KNOWN_CHARACTERS else often[:0]
+        words, sizes = list(self.known), np.diff(self.starts)
+        keep = np.zeros(len(words), bool)
+        keep[often] = True
+        self.known = Words([words[i] for i in often])
+        self.ids = self.ids[np.repeat(keep, sizes)]
+        self.starts = np.concatenate([[0], np.cumsum(sizes[often])])
+        self.uses, self.characters = np.zeros(len(often), np.int64), sum(map(len, self.known))
+
+    def learn(self, words: list[str]) -> None:
+        """Append the ids of ``words`` to those of the known ones."""
+        only_letters = list(map(str.isalpha, words))
+        plain = compress(words, only_letters)
+        rest = [w for w, plain_word in zip(words, only_letters) if not plain_word]
+        letters = [(" " + w).encode().decode("latin-1").translate(BYTE_LETTERS) for w in plain]
+        found = iter(self.merges.encode_batch_fast(letters, add_special_tokens=False))
+        found_rest = iter(self.tokenizer.encode_batch_fast(
+            [w[1:] if w[:1] == " " else " " + w for w in rest], add_special_tokens=False))
+        ids = [next(found if plain_word else found_rest).ids for plain_word in only_letters]
+        ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) + len(self.ids)
         self.starts = np.concatenate([self.starts, ends])
-        self.ids = np.concatenate([self.ids, *[np.array(i, np.uint32) for i in ids]])
-        self.characters += sum(map(len, new))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
+        self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
+        self.characters += sum(map(len, words))
 
     def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` one after the other, and the number of ids of each text."""
+        if len(self.known) > self.known_words or self.characters > KNOWN_CHARACTERS:
+            self.forget()
         words: list[str] = []
         ends = []
         for text in texts:
@@ -70,11 +110,11 @@ class WordEncoder:
                 split[0] = " " + split[0]
                 words += split
             ends.append(len(words))
-        if len(self.known) > self.known_words or self.characters > KNOWN_CHARACTERS:
-            self.forget()
-        if new := set(words).difference(self.known):
-            self.learn(new)
         at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        if self.known.new:
+            self.learn(self.known.new)
+            self.known.new = []
+        self.uses += np.bincount(at, minlength=len(self.uses))
         sizes = self.starts[at + 1] - self.starts[at]
         done = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(self.starts[at] - done[:-1], sizes) + np.arange(done[-1])]
@@ -91,7 +131,11 @@ def encode_with_end(path: str, texts: Sequence[str | None], end_id: int, at_once
     """Yield (position, ids) for slices of ``texts``: ids of each text with ``end_id`` after it."""
     encoder = word_encoder(path)
     for first in range(0, len(texts), at_once):
-        ids, sizes = encoder.encode(texts[first:first + at_once])
+        gc.disable()  # a collection would walk through all known words, and nothing here is cyclic
+        try:
+            ids, sizes = encoder.encode(texts[first:first + at_once])
+        finally:
+            gc.enable()
         ids = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4")
         cuts = np.cumsum(sizes + 1)
         for n, part in enumerate(np.split(ids, cuts[:-1])):

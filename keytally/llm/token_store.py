@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -150,16 +151,20 @@ def slices(sizes: np.ndarray, at_once: int = IDS_AT_ONCE) -> Iterator[slice]:
 def count_ids(encoded: DataFrame) -> HuffmanCode:
     """The code for the ids of ``encoded``; the driver gets one row for each distinct id."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            new = np.bincount(np.frombuffer(b"".join(batch["ids"]), "<u4"), minlength=len(total))
+            _, ends, data = batch.column(0).cast(pa.large_binary()).buffers()
+            if data is None:
+                continue
+            ends = np.frombuffer(ends, np.int64)[batch.column(0).offset:][:batch.num_rows + 1]
+            new = np.bincount(np.frombuffer(data, np.uint8)[ends[0]:ends[-1]].view("<u4"), minlength=len(total))
             new[:len(total)] += total
             total = new
         ids = np.flatnonzero(total)
-        yield pd.DataFrame({"id": ids, "n": total[ids]})
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "n"])
 
-    rows = (encoded.select("ids").mapInPandas(count, "id long, n long")
+    rows = (encoded.select("ids").mapInArrow(count, "id long, n long")
             .groupBy("id").agg(F.sum("n").alias("n")).toPandas())
     return HuffmanCode.from_counts(rows["id"].to_numpy(np.int64), rows["n"].to_numpy(np.int64))
 

@@ -162,7 +162,8 @@ def fit_languages(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE,
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = (labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= per_language).select("doc_id").distinct())
-    sample = (labelled.join(picked, "doc_id", "left_semi").select("text", "lang")
+    # At most per_language ids for each language are sent to the texts.
+    sample = (labelled.join(F.broadcast(picked), "doc_id", "left_semi").select("text", "lang")
               .mapInPandas(counted, "lang string, counts binary").collect())
     counts = np.array([np.frombuffer(r.counts, "<f4") for r in sample]).reshape(-1, BUCKETS)
     own = np.array([r.lang for r in sample], dtype=object)
@@ -174,9 +175,11 @@ def fit_languages(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE,
     model = LanguageModel(languages, np.concatenate(found), weights, np.zeros(40))
     if languages:
         cosines, classes = (rows @ model.centroids.T).max(1), length_class(counts)
-        lowest = np.array([cosines[classes == c].min() if (classes == c).any() else 0 for c in range(40)])
-        # A longer text is never allowed to be farther away than a shorter one.
-        model = LanguageModel(languages, model.centroids, weights, np.maximum.accumulate(lowest) * REJECT_BELOW)
+        lowest = np.array([cosines[classes == c].min() if (classes == c).any() else 1 for c in range(40)])
+        lowest[classes.max() + 1:] = lowest[classes.max()]
+        # No text may be as near as longer ones and still be rejected.
+        least = np.minimum.accumulate(lowest[::-1])[::-1] * REJECT_BELOW
+        model = LanguageModel(languages, model.centroids, weights, least)
     return model
 
 

@@ -2,6 +2,7 @@
 
     python -m keytally.cli city_rollup /data/tables --out /data/out/city_rollup
     python -m keytally.cli year_on_year_by_state /data/tables --show 20
+    python -m keytally.cli rollup_text_folder /data/collector --root /data/out/rollup
     python -m keytally.cli --list
 
 A job is any ``<name>_job(spark, data_dir)`` function of the plan and streaming
@@ -38,6 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", nargs="?", help="job name, for example city_rollup")
     parser.add_argument("data_dir", nargs="?", help="folder holding the tables")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
+    parser.add_argument("--root", help="folder for what the job itself writes and resumes from")
     parser.add_argument("--show", type=int, default=20, help="rows to show without --out")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -50,7 +52,10 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"unknown job {args.job!r} or missing data folder; see --list")
 
     spark = SparkSession.builder.appName(f"keytally-{args.job}").getOrCreate()
-    result = jobs[args.job](spark, args.data_dir)
+    job = jobs[args.job]
+    if args.root and "root" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} writes nothing of its own; use --out")
+    result = job(spark, args.data_dir, **({"root": args.root} if args.root else {}))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -38,29 +38,32 @@ def previous_year(d: Column | str) -> Column:
 
 
 def previous_year_of(day: dt.date) -> dt.date:
-    """``previous_year`` for a Python date, used to shift range bounds."""
-    first = dt.date(day.year - 1, day.month, 1)
-    return first + dt.timedelta(days=day.day - 1)
+    """``previous_year`` for a Python date or datetime, used to shift range bounds."""
+    return day.replace(year=day.year - 1, day=1) + dt.timedelta(days=day.day - 1)
 
 
-def _as_date(value: dt.date | str) -> dt.date:
-    if isinstance(value, dt.datetime):
+def _as_bound(value: dt.date | str) -> dt.date:
+    """A date, or a datetime where the bound has a time of day."""
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if isinstance(value, dt.datetime) and value.time() == dt.time():
         return value.date()
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(str(value))
+    return value
 
 
 @dataclass(frozen=True)
 class DateRange:
-    """A date range with both bounds exclusive."""
+    """A date range with both bounds exclusive.
+
+    A bound may have a time of day; a date counts as its midnight.
+    """
 
     start: dt.date
     end: dt.date
 
     @classmethod
     def of(cls, start: dt.date | str, end: dt.date | str) -> "DateRange":
-        return cls(_as_date(start), _as_date(end))
+        return cls(_as_bound(start), _as_bound(end))
 
     def previous_year(self) -> "DateRange":
         """The range with each bound moved back one calendar year."""
@@ -68,5 +71,9 @@ class DateRange:
 
     def contains(self, d: Column | str) -> Column:
         """Strictly inside the range; NULL dates are outside (the filter drops them)."""
-        d = _col(d)
-        return (d > F.lit(self.start)) & (d < F.lit(self.end))
+        d, start, end = _col(d), self.start, self.end
+        if isinstance(start, dt.datetime):
+            start = start.date()
+        if isinstance(end, dt.datetime):  # the end's own midnight lies before it
+            end = end.date() + dt.timedelta(days=1)
+        return (d > F.lit(start)) & (d < F.lit(end))

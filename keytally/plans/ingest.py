@@ -4,32 +4,31 @@ day-by-day upsert of each user's latest count.
 All outputs are Parquet or text folders that a rerun rewrites in place:
 
 * ``ingest_lines`` writes typed activity and quarantined lines in one pass, as the
-  partitions ``kind=activity`` and ``kind=malformed`` of one folder, each further
-  split by landing day; a rerun replaces exactly the partitions it writes.
+  partitions ``kind=activity`` and ``kind=malformed`` of one folder for each load, each
+  further split by landing day; a rerun replaces exactly its own load.
 * ``export_city_rollup`` writes ``(city_id,cnt)`` text lines in rollup order.
 * ``upsert_latest_by_day`` keeps a table keyed by (city, user) with the count from
-  the largest ``line_id`` seen so far, merging one landing day at a time; every day
-  becomes a snapshot folder that appears only when its write has committed, so a
-  stopped run resumes at the first day without a snapshot and a rerun of a merged
-  day changes nothing.
+  the largest ``line_id`` seen so far.  Every landing day stores only the keys that it
+  changed; all days of a call appear together when its write has committed, so a stopped
+  call changes nothing and is run again, and a rerun of merged lines adds nothing.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keytally.functions.numbers import count_or_zero, parse_int32
 from keytally.operators.aggregates import latest_per_key_sum
 from keytally.operators.layout import hash_order, number_rows
 from keytally.operators.transforms import expand_with_constant
-from keytally.plans.lines import city_rollup, lines, set_aside_malformed
+from keytally.plans.lines import city_rollup, city_rollup_from_text, lines, set_aside_malformed
 from keytally.sources.tables import ACTIVITY_LINES, read_table
-from keytally.session import work_folder
+from keytally.session import job_folder
 from keytally.sources import collector
-from keytally.sources.sinks import read_parquet_or_none, write_partitions, write_text_lines
+from keytally.sources.sinks import read_parquet_or_none, write_text_lines
 
 ACTIVITY_KIND = "activity"
 MALFORMED_KIND = "malformed"
@@ -41,10 +40,11 @@ LATEST_SCHEMA = "city_id string, user_id string, line_id bigint, cnt int"
 
 # --- typed ingest with quarantine ------------------------------------------------------
 
-def ingest_lines(df: DataFrame, table_dir: str) -> tuple[DataFrame, DataFrame]:
+def ingest_lines(df: DataFrame, table_dir: str, load: str = "all") -> tuple[DataFrame, DataFrame]:
     """Parse collector lines once and write typed rows and quarantined lines.
 
-    Returns the typed activity table and the quarantine table, both read back from
+    ``load`` names the set of files that ``df`` holds.  Loading it again replaces its rows;
+    other loads stay, also where they landed on the same days.  Returns the typed activity table and the quarantine table, both read back from
     ``table_dir``.
     """
     parsed = collector.parse_lines(df.select("line_id", "file_name", "landed_at", "line"))
@@ -57,7 +57,8 @@ def ingest_lines(df: DataFrame, table_dir: str) -> tuple[DataFrame, DataFrame]:
         .alias("kind"),
         F.to_date("landed_at").alias("landed_day"),
     )
-    write_partitions(rows, table_dir, ["kind", "landed_day"])
+    target = os.path.join(table_dir, f"load={load}")
+    rows.write.mode("overwrite").partitionBy("kind", "landed_day").parquet(target)
     return read_ingested(df.sparkSession, table_dir)
 
 
@@ -101,7 +102,12 @@ def export_city_rollup(df: DataFrame, out_dir: str, constant: int = 70,
     Malformed lines go to ``quarantine_dir`` when given.  Returns the rendered
     ``(pos, line)`` rows.
     """
-    rendered = render_rollup_lines(city_rollup(df, constant, quarantine_dir=quarantine_dir))
+    return write_rollup(city_rollup(df, constant, quarantine_dir=quarantine_dir), out_dir)
+
+
+def write_rollup(rollup: DataFrame, out_dir: str) -> DataFrame:
+    """Write a numbered rollup as text lines in order; returns the ``(pos, line)`` rows."""
+    rendered = render_rollup_lines(rollup)
     ordered = rendered.repartitionByRange("pos").sortWithinPartitions("pos")
     write_text_lines(ordered, out_dir)
     return rendered
@@ -109,119 +115,77 @@ def export_city_rollup(df: DataFrame, out_dir: str, constant: int = 70,
 
 # --- day-by-day upsert ---------------------------------------------------------------------
 
-def _snapshots(root: str) -> str:
-    return os.path.join(root, "snapshots")
-
-
-def _snapshot_dir(root: str, day: str) -> str:
-    return os.path.join(_snapshots(root), f"day={day}")
-
-
-def committed_days(spark: SparkSession, root: str) -> list[str]:
-    """Landing days already merged into the table at ``root``, in order.
-
-    A day counts once its snapshot folder holds data files, which the output
-    committer moves into place only when the whole write has succeeded; a write
-    that stopped midway leaves no visible files and the day is merged again.
-    Partition values come from the file listing, so no data is read.
-    """
-    stored = read_parquet_or_none(spark, _snapshots(root))
-    if stored is None or "day" not in stored.columns:
-        return []
-    return sorted(str(r.day) for r in stored.select("day").distinct().collect())
-
+def _changes(root: str) -> str:
+    return os.path.join(root, "changes")
 
-def read_latest_table(spark: SparkSession, root: str) -> DataFrame | None:
-    """The table as of the last committed day, or None before the first merge."""
-    days = committed_days(spark, root)
-    if not days:
-        return None
-    return spark.read.parquet(_snapshot_dir(root, days[-1]))
 
-
-def merge_latest(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of ``(city_id, user_id, line_id, cnt)`` into the state: per key
-    the row with the largest ``line_id`` wins, wherever it came from."""
-    rows = batch if state is None else state.unionByName(batch)
-    return rows.groupBy("city_id", "user_id").agg(
+def merge_latest(rows: DataFrame, *more_keys: str) -> DataFrame:
+    """Per city, user and ``more_keys`` the row with the largest ``line_id``."""
+    return rows.groupBy("city_id", "user_id", *more_keys).agg(
         F.max("line_id").alias("line_id"), F.max_by("cnt", "line_id").alias("cnt")
     )
 
 
-def _merge_and_commit(spark: SparkSession, root: str, day: str, last_day: str | None,
-                      batch: DataFrame) -> None:
-    state = (
-        spark.read.schema(LATEST_SCHEMA).parquet(_snapshot_dir(root, last_day))
-        if last_day else None
-    )
-    merge_latest(state, batch).write.mode("overwrite").parquet(_snapshot_dir(root, day))
-
-
-def merge_day(spark: SparkSession, root: str, day: str, batch: DataFrame) -> DataFrame:
-    """Merge one landing day's batch and commit it; a committed day is left as it is."""
-    done = committed_days(spark, root)
-    if day not in done:
-        if done and day < done[-1]:
-            raise ValueError(f"day {day} is older than the last merged day {done[-1]}")
-        _merge_and_commit(spark, root, day, done[-1] if done else None, batch)
-        done.append(day)
-    return spark.read.parquet(_snapshot_dir(root, done[-1]))
+def read_latest_table(spark: SparkSession, root: str) -> DataFrame:
+    """The table as of the last committed call, empty before the first."""
+    stored = read_parquet_or_none(spark, _changes(root))
+    if stored is None:
+        return spark.createDataFrame([], LATEST_SCHEMA)
+    return merge_latest(stored)
 
 
-def day_batches(df: DataFrame, staging_dir: str) -> tuple[DataFrame, list[str]]:
-    """Split well-formed collector lines into landing-day batches.
+def upsert_latest_by_day(df: DataFrame, root: str) -> DataFrame:
+    """Merge collector lines into the latest-count table at ``root`` and return it.
 
-    The batches are written once, partitioned by day, so each merge reads only its
-    own day.  Returns the staged table and the days in order (one per calendar day).
+    Lines may come in any order and more than once, also for days merged before.  A day
+    writes the keys whose ``line_id`` is larger than on all earlier days of the call and
+    in the table.
     """
+    spark = df.sparkSession
     parsed = collector.well_formed(df.select("line_id", "landed_at", "line"))
-    rows = parsed.select(
+    daily = merge_latest(parsed.select(
         "city_id", "user_id", "line_id", count_or_zero("cnt_text").alias("cnt"),
-        F.date_format(F.to_date("landed_at"), "yyyy-MM-dd").alias("day"),
-    )
-    write_partitions(rows, staging_dir, ["day"])
-    staged = df.sparkSession.read.parquet(staging_dir)
-    # Partition discovery reads the day back as a DATE; days are kept as ISO text.
-    days = [str(r.day) for r in staged.select("day").distinct().orderBy("day").collect()]
-    return staged, days
-
-
-def upsert_latest_by_day(df: DataFrame, root: str) -> DataFrame:
-    """Merge collector lines into the latest-count table at ``root``, day by day."""
-    spark = df.sparkSession
-    staged, days = day_batches(df, os.path.join(root, "staging"))
-    done = committed_days(spark, root)
-    last = done[-1] if done else None
-    for day in days:
-        if last is not None and day <= last:
-            continue
-        batch = staged.filter(F.col("day") == day).drop("day")
-        _merge_and_commit(spark, root, day, last, batch)
-        last = day
-    table = read_latest_table(spark, root)
-    if table is None:
-        return spark.createDataFrame([], LATEST_SCHEMA)
-    return table.select("city_id", "user_id", "line_id", "cnt")
+        F.to_date("landed_at").alias("day")), "day")
+    earlier = (Window.partitionBy("city_id", "user_id").orderBy("day")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    newer = daily.withColumn("before", F.max("line_id").over(earlier)).where(
+        "before IS NULL OR line_id > before").drop("before")
+    stored = read_parquet_or_none(spark, _changes(root))
+    if stored is not None:
+        known = merge_latest(stored).select("city_id", "user_id", F.col("line_id").alias("known_id"))
+        newer = newer.join(known, ["city_id", "user_id"], "left").where(
+            "known_id IS NULL OR line_id > known_id").drop("known_id")
+    newer.repartition("day", F.pmod(F.xxhash64("user_id"), F.lit(8))).write.mode("append").partitionBy(
+        "day").parquet(_changes(root))
+    return read_latest_table(spark, root)
 
 
 # --- jobs: (spark, data_dir) -> DataFrame --------------------------------------------
 
-def activity_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Spread by landing time: every task then writes only the days of its own files.
-    source = read_table(spark, data_dir, ACTIVITY_LINES, spread_by="landed_at")
-    typed, _ = ingest_lines(source, work_folder(spark, "activity_ingest"))
+def activity_ingest_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    source = read_table(spark, data_dir, ACTIVITY_LINES)
+    typed, _ = ingest_lines(source, root or job_folder(spark, "activity_ingest", data_dir))
     return typed
 
 
-def city_rollup_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = work_folder(spark, "city_rollup_export")
+def city_rollup_export_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or job_folder(spark, "city_rollup_export", data_dir)
     # The quarantine is a filter and a write, cheapest on the table as stored.
     set_aside_malformed(read_table(spark, data_dir, ACTIVITY_LINES),
                         os.path.join(root, "malformed"))
     return export_city_rollup(lines(spark, data_dir), os.path.join(root, "lines"))
 
 
-def latest_count_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Spread by landing time: the staging write then opens few day files per task.
-    source = read_table(spark, data_dir, ACTIVITY_LINES, spread_by="landed_at")
-    return upsert_latest_by_day(source, work_folder(spark, "latest_count_upsert"))
+def latest_count_upsert_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    source = read_table(spark, data_dir, ACTIVITY_LINES)
+    return upsert_latest_by_day(source, root or job_folder(spark, "latest_count_upsert", data_dir))
+
+
+def rollup_text_folder_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """From a folder of tab-separated activity files to ordered ``(city_id,cnt)`` text lines.
+
+    The lines go to ``lines`` and malformed input to ``malformed`` below ``root``.
+    """
+    root = root or job_folder(spark, "rollup_text_folder", data_dir)
+    rollup = city_rollup_from_text(spark, data_dir, quarantine_dir=os.path.join(root, "malformed"))
+    return write_rollup(rollup, os.path.join(root, "lines"))

@@ -22,13 +22,13 @@ from keytally.operators.layout import (
     place_in_buckets,
 )
 from keytally.operators.transforms import expand_with_constant
-from keytally.session import work_folder
+from keytally.session import job_folder
 from keytally.sources import collector
 from keytally.sources.tables import ACTIVITY_LINES, read_table
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, ACTIVITY_LINES, spread_by="line_id")
+    return read_table(spark, data_dir, ACTIVITY_LINES)
 
 
 def activity_from_lines(df: DataFrame, order: str = "line_id") -> DataFrame:
@@ -155,26 +155,15 @@ def user_city_spread(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_users_per_city(df: DataFrame, rsd: float = 0.015, exact_below: int = 1000
-                          ) -> DataFrame:
+def approx_users_per_city(df: DataFrame, bits: int = 14) -> DataFrame:
     """Per city, an estimate of distinct users within a few percent for every city.
 
-    A HyperLogLog++ sketch per city (fixed size, merged partially, so a hot city
-    costs no more than others) gives the estimate; ``rsd=0.015`` means 8192
-    registers, a standard error of about 1.2%, so 5% is four standard errors.  A sketch can be off by one user
-    when two users share a register, which is too much for a city of a handful of
-    users, so cities estimated below ``exact_below`` are counted exactly; that second
-    pass only moves distinct (city, user) pairs of those small cities.
+    One HyperLogLog sketch per city, merged partially, so a hot city costs no more than
+    others.  The sketch passes over empty strings, so each user id gets a letter in front.
     """
-    act = activity_from_lines(df).select("city_id", "user_id")
-    est = act.groupBy("city_id").agg(F.approx_count_distinct("user_id", rsd).alias("est"))
-    small = est.filter(F.col("est") < exact_below).select("city_id")
-    exact = act.join(small, "city_id", "left_semi").groupBy("city_id").agg(
-        F.count_distinct("user_id").alias("exact")
-    )
-    return est.join(exact, "city_id", "left").select(
-        "city_id", F.coalesce("exact", "est").cast("double").alias("users_est")
-    )
+    user = F.concat(F.lit("u"), F.col("user_id"))
+    return activity_from_lines(df).groupBy("city_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(user, bits)).cast("double").alias("users_est"))
 
 
 def user_first_seen(df: DataFrame) -> DataFrame:
@@ -249,10 +238,10 @@ def file_load_audit(df: DataFrame) -> DataFrame:
 
 # --- jobs: (spark, data_dir) -> DataFrame --------------------------------------------
 
-def tsv_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def tsv_scan_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     # The quarantine is a filter and a write, cheapest on the table as stored.
     raw = read_table(spark, data_dir, ACTIVITY_LINES)
-    set_aside_malformed(raw, work_folder(spark, "tsv_scan_malformed"))
+    set_aside_malformed(raw, root or job_folder(spark, "tsv_scan_malformed", data_dir))
     return scanned_fields(lines(spark, data_dir))
 
 
@@ -264,10 +253,10 @@ def latest_count_per_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_counts(lines(spark, data_dir))
 
 
-def city_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_rollup_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     # The quarantine is a filter and a write, cheapest on the table as stored.
     raw = read_table(spark, data_dir, ACTIVITY_LINES)
-    set_aside_malformed(raw, work_folder(spark, "city_rollup_malformed"))
+    set_aside_malformed(raw, root or job_folder(spark, "city_rollup_malformed", data_dir))
     return city_rollup(lines(spark, data_dir), 70)
 
 

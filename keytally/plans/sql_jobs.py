@@ -7,8 +7,7 @@ a whole hot group:
 
 * ``latest_count_sum(user_id, cnt, rec_id)``: the sum over users of each user's
   count on its largest ``rec_id``; SQL first keeps one row per (city, user), then
-  calls it per city (per hash part of the user id for very large cities) and adds
-  the parts.
+  calls it per city and hash part of the user id and adds the parts.
 * a year-on-year aggregate built for one date range, ``(amount, day) -> growth``;
   SQL first sums sales per day, so it sees at most one row per calendar day.
 """
@@ -99,12 +98,12 @@ def register_year_on_year(spark: SparkSession, name: str, rng: DateRange):
 
 
 def city_rollup_sql(spark: SparkSession, view: str = ACTIVITY_RECORDS,
-                    users_per_call: int = 1_000_000) -> DataFrame:
+                    parts: int = 4) -> DataFrame:
     """Per city the sum of users' latest counts through the named aggregate.
 
-    Native aggregation first keeps one row per (city, user).  A city with more than
-    ``users_per_call`` users is split into hash parts of the user id, so no Python
-    call receives more than about that many rows; the parts' results are summed.
+    Native aggregation first keeps one row per (city, user).  The users of every city
+    are split into ``parts`` by a hash, each of which is one Python call; more parts
+    suit cities with more users than one task can hold.
     """
     register_functions(spark)
     register_latest_count_sum(spark)
@@ -113,13 +112,9 @@ def city_rollup_sql(spark: SparkSession, view: str = ACTIVITY_RECORDS,
           SELECT city_id, user_id, max_by(count_or_zero(cnt), rec_id) AS cnt,
                  max(rec_id) AS rec_id
           FROM {view} GROUP BY city_id, user_id),
-        sizes AS (
-          SELECT city_id, CAST(ceil(count(*) / {int(users_per_call)}) AS INT) AS parts
-          FROM latest GROUP BY city_id),
         parts AS (
-          SELECT l.city_id, latest_count_sum(l.user_id, l.cnt, l.rec_id) AS cnt
-          FROM latest l JOIN sizes s ON l.city_id <=> s.city_id
-          GROUP BY l.city_id, pmod(xxhash64(l.user_id), s.parts))
+          SELECT city_id, latest_count_sum(user_id, cnt, rec_id) AS cnt
+          FROM latest GROUP BY city_id, pmod(xxhash64(user_id), {int(parts)}))
         SELECT city_id, CAST(sum(cnt) AS BIGINT) AS cnt FROM parts GROUP BY city_id
     """)
 
@@ -170,7 +165,7 @@ def long_name_filter_expr_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_rollup_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
     register_views(spark, data_dir, (ACTIVITY_RECORDS,))
-    return city_rollup_sql(spark, ACTIVITY_RECORDS, users_per_call=1_000_000)
+    return city_rollup_sql(spark, ACTIVITY_RECORDS)
 
 
 def year_on_year_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:

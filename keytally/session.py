@@ -9,6 +9,8 @@ executors share one machine, may fall back to a fresh temporary folder.
 
 from __future__ import annotations
 
+import hashlib
+import logging
 import os
 import tempfile
 import uuid
@@ -64,3 +66,21 @@ def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder for one run."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have ``folder``, which this run has written, removed when the application ends."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+
+
+def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder in which ``job`` keeps its output and progress for ``data_dir``.
+
+    It is the same in every session with the same ``spark.checkpoint.dir``, so a stopped
+    job finds its progress again.  Callers log it or pass a folder of their own instead.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    folder = os.path.join(base, "jobs", f"{job}-{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}")
+    logging.getLogger("keytally").info("%s keeps its output in %s", job, folder)
+    return folder

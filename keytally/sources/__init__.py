@@ -2,7 +2,6 @@
 
 * ``collector``  collector lines: parsing rules, well-formed and malformed lines,
   and reading raw collector text files in file order
-* ``tables``     the platform's Parquet tables, spread over task slots when a scan
-  arrives in too few partitions
+* ``tables``     the platform's Parquet tables
 * ``sinks``      text lines and Parquet tables that a rerun rewrites in place
 """

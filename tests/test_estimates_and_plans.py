@@ -108,16 +108,3 @@ def test_top_users_limits_before_the_shuffle(spark, small_dir):
 def test_year_on_year_aggregates_partially(spark, small_dir):
     plan = plan_of(sales.year_on_year_job(spark, small_dir))
     assert "partial_sum" in plan
-
-
-def test_spread_adds_no_exchange_to_a_large_scan(spark, tmp_path):
-    from keytally.sources.tables import spread
-
-    slots = spark.sparkContext.defaultParallelism
-    wide = str(tmp_path / "wide")
-    spark.range(0, 10 * slots).repartition(2 * slots).write.parquet(wide)
-    df = spark.read.parquet(wide)
-    assert df.rdd.getNumPartitions() >= slots
-    assert "Exchange" not in plan_of(spread(df, "id"))
-    narrow = spark.read.parquet(wide).coalesce(1)
-    assert "Exchange" in plan_of(spread(narrow, "id"))

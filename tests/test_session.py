@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from keytally.session import checkpoint_root, work_folder
+from keytally.session import checkpoint_root, job_folder, work_folder
 
 
 class StubConf:
@@ -58,3 +58,11 @@ def test_local_master_falls_back_to_a_temporary_folder():
     assert root and s.sparkContext.getCheckpointDir() == root
     a, b = work_folder(s, "x"), work_folder(s, "x")
     assert a != b and a.startswith(root)
+
+
+def test_jobs_find_their_folder_again():
+    first = StubSession(StubContext("yarn", current="hdfs://ck/run-1"), {"spark.checkpoint.dir": "hdfs://ck"})
+    second = StubSession(StubContext("yarn", current="hdfs://ck/run-2"), {"spark.checkpoint.dir": "hdfs://ck"})
+    folder = job_folder(first, "upsert", "/data")
+    assert folder == job_folder(second, "upsert", "/data") and folder.startswith("hdfs://ck/jobs/upsert-")
+    assert folder != job_folder(first, "upsert", "/other")

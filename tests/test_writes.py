@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from keytally.plans import ingest, lines, sql_text
 from keytally.sources.tables import ACTIVITY_LINES, read_table
 from tests.compare import assert_same_rows
@@ -71,33 +70,55 @@ def test_export_reads_back_in_order(spark, small_dir):
     assert again == len(expected)
 
 
-def test_upsert_by_day_equals_latest_counts(spark, small_dir):
-    root = fresh("upsert")
-    src = read_table(spark, small_dir, ACTIVITY_LINES)
-    table = ingest.upsert_latest_by_day(src, root)
-    assert_same_rows(table, small_dir, sql_text("latest_count_per_user"))
-    days = ingest.committed_days(spark, root)
-    assert days == sorted(days) and len(days) == len(set(days))
-    # Rerunning changes nothing and commits no day twice.
-    again = ingest.upsert_latest_by_day(src, root)
-    assert ingest.committed_days(spark, root) == days
-    assert again.exceptAll(table).count() == 0 and table.exceptAll(again).count() == 0
+LINE_SCHEMA = "line_id long, file_name string, landed_at timestamp, line string"
 
 
-def test_upsert_resumes_after_a_stop(spark, small_dir):
-    root = fresh("resume")
-    src = read_table(spark, small_dir, ACTIVITY_LINES)
-    staged, days = ingest.day_batches(src, os.path.join(root, "staging"))
-    half = days[: len(days) // 2]
-    for day in half:
-        ingest.merge_day(spark, root, day, staged.filter(F.col("day") == day).drop("day"))
-    assert ingest.committed_days(spark, root) == half
-    # Re-merging a merged day is a no-op.
-    ingest.merge_day(spark, root, half[-1], staged.filter(F.col("day") == half[-1]).drop("day"))
-    assert ingest.committed_days(spark, root) == half
-    table = ingest.upsert_latest_by_day(src, root)
-    assert ingest.committed_days(spark, root) == days
+def made_lines(spark, *rows):
+    """Collector lines made up for a test, from (line_id, day of January, city, user, count)."""
+    return spark.createDataFrame(
+        [(i, f"f{d}", dt.datetime(2016, 1, d), f"{c}\ts\t{u}\t{n}") for i, d, c, u, n in rows], LINE_SCHEMA)
+
+
+def test_second_load_of_a_day_keeps_the_first(spark):
+    table = fresh("loads")
+    ingest.ingest_lines(made_lines(spark, (1, 1, "c", "u", 5)), table, load="morning")
+    typed, _ = ingest.ingest_lines(made_lines(spark, (2, 1, "c", "v", 6)), table, load="evening")
+    assert sorted(r.line_id for r in typed.collect()) == [1, 2]
+    typed, _ = ingest.ingest_lines(made_lines(spark, (3, 2, "c", "v", 6)), table, load="evening")
+    assert sorted(r.line_id for r in typed.collect()) == [1, 3]
+
+
+def test_upsert_equals_latest_counts(spark, small_dir):
+    root = fresh("upsert")
+    table = ingest.latest_count_upsert_job(spark, small_dir, root)
     assert_same_rows(table, small_dir, sql_text("latest_count_per_user"))
+    stored = spark.read.parquet(os.path.join(root, "changes")).count()
+    # Another session finds the same table, and merging the same lines again adds nothing.
+    again = ingest.latest_count_upsert_job(spark.newSession(), small_dir, root)
+    assert spark.read.parquet(os.path.join(root, "changes")).count() == stored
+    assert_same_rows(again, small_dir, sql_text("latest_count_per_user"))
+
+
+def test_upsert_merges_late_lines_and_writes_only_changes(spark):
+    root = fresh("late")
+    ingest.upsert_latest_by_day(made_lines(spark, (5, 2, "c", "u", 1), (6, 3, "c", "w", 1)), root)
+    late = made_lines(spark, (5, 2, "c", "u", 1), (7, 2, "c", "v", 2), (4, 3, "c", "u", 9), (8, 1, "c", "w", 3))
+    table = ingest.upsert_latest_by_day(late, root)
+    assert {(r.user_id, r.line_id, r.cnt) for r in table.collect()} == {("u", 5, 1), ("v", 7, 2), ("w", 8, 3)}
+    assert spark.read.parquet(os.path.join(root, "changes")).count() == 4
+
+
+def test_text_folder_to_text_lines(spark, tmp_path):
+    from keytally import cli
+
+    # Activity files made up for this test.
+    source, root = tmp_path / "in", tmp_path / "out"
+    source.mkdir()
+    (source / "a.tsv").write_text("110000\ts\tu1\t5\n110000\ts\tu2\t1\nbad line\n", encoding="utf-8")
+    (source / "b.tsv").write_text("110000\ts\tu1\t7\n", encoding="utf-8")
+    cli.main(["rollup_text_folder", str(source), "--root", str(root)])
+    assert [r.value for r in spark.read.text(str(root / "lines")).collect()] == ["(110000,70)", "(110000,8)"]
+    assert [r.line for r in spark.read.parquet(str(root / "malformed")).collect()] == ["bad line"]
 
 
 def test_rollup_sets_malformed_lines_aside(spark, odd_dir):

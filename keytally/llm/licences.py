@@ -3,7 +3,8 @@
 Every pair of neighbouring words is hashed and joined to the places of the same pair in the
 phrases.  A pair at word ``p`` that stands at word ``q`` of a phrase votes for diagonal
 ``p - q``, where the phrase would begin.  A diagonal with all votes is the phrase itself;
-votes of neighbouring diagonals are added up to find notices with a word added or missing.
+neighbouring diagonals are merged to find notices with a word added or missing.  A merged
+span is verified by the places of the phrase that its votes cover, each counted once.
 """
 
 from __future__ import annotations
@@ -70,12 +71,11 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     votes = (found.join(F.broadcast(known), "pair")
              .groupBy("row", "doc_id", "n_words", "phrase", "label", "exact", "pairs",
                       (F.col("place") - 1 - F.col("at")).alias("diagonal"))
-             .agg(F.count("*").alias("votes")))
+             .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("covered")))  # a bit for each place of the phrase
     near = Window.partitionBy("row", "phrase").orderBy("diagonal").rangeBetween(-1, 1)
-    share = F.least(F.lit(1.0), F.when(F.col("exact"), F.col("votes")).otherwise(F.sum("votes").over(near))
-                    / F.col("pairs"))
+    share = F.bit_count(F.when(F.col("exact"), F.col("covered")).otherwise(F.bit_or("covered").over(near))) / F.col("pairs")
     spans = votes.withColumn("share", F.when(F.col("phrase").isNotNull(), share).otherwise(0.0))
-    exact = F.col("exact") & (F.col("votes") == F.col("pairs"))
+    exact = F.col("exact") & (F.bit_count("covered") == F.col("pairs"))
     similar = exact | ~F.col("exact") & (F.col("share") >= SIMILAR_FROM)
     labels = lambda which: F.array_sort(F.collect_set(F.when(which, F.col("label"))))
     return spans.groupBy("row", "doc_id", "n_words").agg(

@@ -10,7 +10,7 @@ from __future__ import annotations
 import gc
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain, compress
 
@@ -127,8 +127,9 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def encode_with_end(path: str, texts: Sequence[str | None], end_id: int, at_once: int = 500):
-    """Yield (position, ids) for slices of ``texts``: ids of each text with ``end_id`` after it."""
+def encode_runs(path: str, texts: Sequence[str | None], end_id: int, at_once: int = 500
+                ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first, ids, sizes) for runs of texts: all ids, with ``end_id`` after each text, and how many each has."""
     encoder = word_encoder(path)
     for first in range(0, len(texts), at_once):
         gc.disable()  # a collection would walk through all known words, and nothing here is cyclic
@@ -136,7 +137,10 @@ def encode_with_end(path: str, texts: Sequence[str | None], end_id: int, at_once
             ids, sizes = encoder.encode(texts[first:first + at_once])
         finally:
             gc.enable()
-        ids = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4")
-        cuts = np.cumsum(sizes + 1)
-        for n, part in enumerate(np.split(ids, cuts[:-1])):
-            yield first + n, part
+        yield first, np.insert(ids, np.cumsum(sizes), end_id).astype("<u4"), sizes + 1
+
+
+def encode_with_end(path: str, texts: Sequence[str | None], end_id: int) -> Iterator[tuple[int, np.ndarray]]:
+    """(position, ids) of each text, with ``end_id`` after it."""
+    for first, ids, sizes in encode_runs(path, texts, end_id):
+        yield from enumerate(np.split(ids, np.cumsum(sizes)[:-1]), first)

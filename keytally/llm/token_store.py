@@ -12,19 +12,20 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keytally.llm.packing import offsets_by_part
 from keytally.llm.staging import documents, stage
-from keytally.llm.token_ids import encode_with_end, tokenizer_path
+from keytally.llm.token_ids import encode_runs, tokenizer_path
 
 END_OF_DOCUMENT = 2
 LONGEST_CODE = 16
 IDS_BETWEEN_CHECKPOINTS = 128
-IDS_AT_ONCE = 1_000_000
+IDS_AT_ONCE = 250_000
+#: About this many ids are written to one file.
+IDS_IN_PART = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -97,11 +98,12 @@ def pack_bits(words: np.ndarray, lengths: np.ndarray, at: np.ndarray, size: int)
     return out.astype(">u8").view(np.uint8)[:size]
 
 
-def encode_blocks(code_words: np.ndarray, code_lengths: np.ndarray, blocks: list[np.ndarray]
+def encode_blocks(code_words: np.ndarray, code_lengths: np.ndarray, ids: np.ndarray, sizes: np.ndarray
                   ) -> tuple[list[bytes], list[bytes]]:
-    """Payload of each block of ids, and the bit offsets of every 128th id in it."""
-    sizes = np.array([len(b) for b in blocks])
-    ids = np.concatenate(blocks)
+    """Payload of each block of ids, and the bit offsets of every 128th id in it.
+
+    ``ids`` holds the blocks one after the other, each as long as ``sizes`` says.
+    """
     lengths = code_lengths[ids]
     done = np.concatenate([[0], np.cumsum(lengths)])
     ends = np.cumsum(sizes)
@@ -148,25 +150,68 @@ def slices(sizes: np.ndarray, at_once: int = IDS_AT_ONCE) -> Iterator[slice]:
     return (slice(a, b) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
-def count_ids(encoded: DataFrame) -> HuffmanCode:
-    """The code for the ids of ``encoded``; the driver gets one row for each distinct id."""
+def ids_column(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A binary column whose rows hold the next ``sizes`` of ``ids``."""
+    ends = np.concatenate([[0], np.cumsum(sizes) * 4]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))])
+
+
+def column_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """What ``ids_column`` was made from."""
+    if not len(column):
+        return np.zeros(0, "<u4"), np.zeros(0, np.int64)
+    wide = column.cast(pa.large_binary())
+    _, ends, data = wide.buffers()
+    ends = np.frombuffer(ends, np.int64)[wide.offset:][:len(wide) + 1]
+    return np.frombuffer(data, np.uint8)[ends[0]:ends[-1]].view("<u4"), np.diff(ends) // 4
+
+
+def encode_and_count(docs: DataFrame, path: str, end_id: int) -> DataFrame:
+    """doc_id and ids of each document; the last row of a partition holds only ``counts``, by id."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, total = ["doc_id", "ids", "counts"], np.zeros(1, np.int64)
+        for batch in batches:
+            for first, ids, sizes in encode_runs(path, batch.column(1).to_pylist(), end_id):
+                new = np.bincount(ids, minlength=len(total))
+                new[:len(total)] += total
+                total = new
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sizes)), ids_column(ids, sizes),
+                                                  pa.nulls(len(sizes), pa.binary())], names)
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()),
+                                          pa.array([total.astype("<i8").tobytes()])], names)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        encode, "doc_id long, ids binary, counts binary")
+
+
+def total_counts(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Every id of the corpus and how often it comes; the driver gets one row for each distinct id."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, ends, data = batch.column(0).cast(pa.large_binary()).buffers()
-            if data is None:
-                continue
-            ends = np.frombuffer(ends, np.int64)[batch.column(0).offset:][:batch.num_rows + 1]
-            new = np.bincount(np.frombuffer(data, np.uint8)[ends[0]:ends[-1]].view("<u4"), minlength=len(total))
-            new[:len(total)] += total
-            total = new
-        ids = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "n"])
-
-    rows = (encoded.select("ids").mapInArrow(count, "id long, n long")
+            for counts in batch.column(0).to_pylist():
+                total = np.frombuffer(counts, "<i8")
+                ids = np.flatnonzero(total)
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "n"])
+
+    rows = (encoded.where("counts IS NOT NULL").select("counts").mapInArrow(listed, "id long, n long")
             .groupBy("id").agg(F.sum("n").alias("n")).toPandas())
-    return HuffmanCode.from_counts(rows["id"].to_numpy(np.int64), rows["n"].to_numpy(np.int64))
+    return rows["id"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
+
+
+def in_parts(rows: DataFrame, parts: int) -> DataFrame:
+    """``rows`` with ``part``, which rises with doc_id; parts hold about equally many rows.
+
+    An id that repeats so often that it fills several parts is spread over all of them.
+    """
+    shares = [i / parts for i in range(parts)]
+    bounds = F.array(*map(F.lit, rows.agg(F.percentile_approx("doc_id", shares, 100_000)).first()[0] or []))
+    bounds = bounds.cast("array<long>")
+    below = F.size(F.filter(bounds, lambda b: b < F.col("doc_id")))
+    equal = F.size(F.filter(bounds, lambda b: b == F.col("doc_id")))
+    spread = F.when(equal > 0, 1 + F.pmod(F.monotonically_increasing_id(), equal)).otherwise(0)
+    return rows.withColumn("part", (below + spread).cast("int"))
 
 
 def store_tokens(docs: DataFrame, end_id: int = END_OF_DOCUMENT, vocabulary: str | None = None
@@ -177,48 +222,47 @@ def store_tokens(docs: DataFrame, end_id: int = END_OF_DOCUMENT, vocabulary: str
     it.  Part numbers rise with doc_id.  A null or empty text is ``end_id`` alone; repeated
     rows are stored once each; a null doc_id comes first; an empty table stores nothing.
     """
-    path = vocabulary or tokenizer_path()
-
-    @F.pandas_udf("binary")
-    def ids_of(texts: pd.Series) -> pd.Series:
-        return pd.Series([i.tobytes() for _, i in encode_with_end(path, texts.tolist(), end_id)],
-                         dtype=object)
-
-    encoded = stage(docs.select(F.col("doc_id").cast("long"), ids_of("text").alias("ids")), "token-ids")
-    code = count_ids(encoded)
+    encoded = stage(encode_and_count(docs, vocabulary or tokenizer_path(), end_id), "token-ids")
+    ids, counts = total_counts(encoded)
+    code = HuffmanCode.from_counts(ids, counts)
+    parts = 1 + int(counts.sum()) // IDS_IN_PART
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, lengths = code.words()
         for batch in batches:
-            blocks = [np.frombuffer(b, "<u4") for b in batch["ids"]]
-            sizes = np.array([len(b) for b in blocks])
+            ids, sizes = column_ids(batch.column("ids"))
+            ends = np.cumsum(sizes)
             for some in slices(sizes):
-                payloads, marks = encode_blocks(words, lengths, blocks[some])
-                yield pd.DataFrame({"doc_id": batch["doc_id"].array[some], "n_tokens": sizes[some],
-                                    "payload": payloads, "marks": marks})
+                own = ids[ends[some.start] - sizes[some.start]:ends[some.stop - 1]]
+                payloads, marks = encode_blocks(words, lengths, own, sizes[some])
+                kept = [batch.column(name).slice(some.start, len(payloads)) for name in ("part", "doc_id")]
+                yield pa.RecordBatch.from_arrays(
+                    [*kept, pa.array(sizes[some]), pa.array(payloads, pa.binary()), pa.array(marks, pa.binary())],
+                    ["part", "doc_id", "n_tokens", "payload", "marks"])
 
-    packed = encoded.mapInPandas(pack, "doc_id long, n_tokens long, payload binary, marks binary")
-    ordered = packed.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return stage(ordered.select(F.spark_partition_id().alias("part"), "*"), "token-store"), code
+    packed = in_parts(encoded.where("ids IS NOT NULL").select("doc_id", "ids"), parts).mapInArrow(
+        pack, "part int, doc_id long, n_tokens long, payload binary, marks binary")
+    # Parts are known before packing: a range partitioning would pack everything twice to find its bounds.
+    ordered = packed.repartitionById(parts + 1, "part").sortWithinPartitions("part", "doc_id")
+    return stage(ordered, "token-store"), code
 
 
 def read_tokens(stored: DataFrame, code: HuffmanCode) -> DataFrame:
     """Decode a stored table: part, doc_id, n_tokens and ids (little-endian 32-bit)."""
 
-    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, lengths = code.table()
         for batch in batches:
-            sizes = batch["n_tokens"].to_numpy()
+            sizes = batch.column("n_tokens").to_numpy()
             for some in slices(sizes):
-                rows = batch.iloc[some]
-                data = decode_blocks(ids, lengths, code.longest, rows["payload"].tolist(),
-                                     rows["marks"].tolist(), sizes[some]).tobytes()
-                ends = np.cumsum(sizes[some]) * 4
-                yield pd.DataFrame({"part": rows["part"].array, "doc_id": rows["doc_id"].array,
-                                    "n_tokens": sizes[some],
-                                    "ids": [data[b - 4 * n:b] for b, n in zip(ends, sizes[some])]})
-
-    return stored.mapInPandas(unpack, "part int, doc_id long, n_tokens long, ids binary")
+                rows = batch.slice(some.start, some.stop - some.start)
+                found = decode_blocks(ids, lengths, code.longest, rows.column("payload").to_pylist(),
+                                      rows.column("marks").to_pylist(), sizes[some])
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("part"), rows.column("doc_id"), rows.column("n_tokens"), ids_column(found, sizes[some])],
+                    ["part", "doc_id", "n_tokens", "ids"])
+
+    return stored.mapInArrow(unpack, "part int, doc_id long, n_tokens long, ids binary")
 
 
 def stored_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:

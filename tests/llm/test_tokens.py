@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keytally.llm.packing import pack_documents
 from keytally.llm.token_ids import WordEncoder, tokenizer_path
-from keytally.llm.token_store import HuffmanCode, read_tokens, store_tokens
+from keytally.llm.token_store import HuffmanCode, in_parts, read_tokens, store_tokens
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +67,16 @@ def test_store_round_trip(tokenizer, odd_docs):
     assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
 
 
+def test_parts_rise_with_ids_and_share_a_common_one(spark):
+    rows = spark.range(600, numPartitions=3).selectExpr("IF(id % 3 = 0, 250, id) AS doc_id").union(
+        spark.sql("SELECT CAST(NULL AS BIGINT)"))
+    parts = in_parts(rows, 10).groupBy("part").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).orderBy("part").collect()
+    assert parts[0].low is None and parts[0].n == 1
+    assert all(a.high <= b.low for a, b in zip(parts[1:], parts[2:]))
+    assert sum(r.n for r in parts) == 601 and max(r.n for r in parts) < 130
+
+
 def test_empty_tables(make_docs):
     nothing = make_docs((1, "x")).where("doc_id > 1")
     assert pack_documents(nothing).count() == 0

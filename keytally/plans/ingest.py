@@ -20,12 +20,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keytally.functions.dates import parse_date_text
 from keytally.functions.numbers import count_or_zero, parse_int32
+from keytally.functions.text import ASCII_WS_CHARS
 from keytally.operators.aggregates import latest_per_key_sum
 from keytally.operators.layout import hash_order, number_rows
 from keytally.operators.transforms import expand_with_constant
 from keytally.plans.lines import city_rollup, city_rollup_from_text, lines, set_aside_malformed
-from keytally.sources.tables import ACTIVITY_LINES, read_table
+from keytally.sources.tables import ACTIVITY_LINES, SALE_RECORDS, read_table
 from keytally.session import job_folder
 from keytally.sources import collector
 from keytally.sources.sinks import read_parquet_or_none, write_text_lines
@@ -84,6 +86,25 @@ def city_rollup_from_ingested(typed: DataFrame, constant: int = 70) -> DataFrame
     return number_rows(expanded, hash_order("city_id", "cnt"))
 
 
+def ingest_sales(df: DataFrame, table_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write sales with a readable date as typed rows and set the others aside as stored.
+
+    Rows equal in all columns are one row exported again and are kept once.  Region codes are
+    trimmed and upper-cased.  A rerun replaces the whole table.  Returns both parts, read back.
+    """
+    day = parse_date_text("sale_date")
+    region = F.upper(F.trim("state", F.lit(ASCII_WS_CHARS)))
+    rows = df.select("id", "name", "sales", "discount", "state", "sale_date").distinct().select(
+        "id", "name", "sales", "discount", F.when(day.isNull(), F.col("state")).otherwise(region).alias("state"),
+        day.alias("sale_date"), F.when(day.isNull(), F.col("sale_date")).alias("date_text"),
+        F.when(day.isNull(), "rejected").otherwise("sales").alias("kind"))
+    rows.write.mode("overwrite").partitionBy("kind").parquet(table_dir)
+    stored = df.sparkSession.read.schema(rows.schema).parquet(table_dir)
+    columns = ["id", "name", "sales", "discount", "state"]
+    return (stored.where("kind = 'sales'").select(*columns, "sale_date"),
+            stored.where("kind = 'rejected'").select(*columns, F.col("date_text").alias("sale_date")))
+
+
 # --- rollup export -----------------------------------------------------------------------
 
 def render_rollup_lines(rollup: DataFrame) -> DataFrame:
@@ -189,3 +210,8 @@ def rollup_text_folder_job(spark: SparkSession, data_dir: str, root: str | None
     root = root or job_folder(spark, "rollup_text_folder", data_dir)
     rollup = city_rollup_from_text(spark, data_dir, quarantine_dir=os.path.join(root, "malformed"))
     return write_rollup(rollup, os.path.join(root, "lines"))
+
+
+def sales_ingest_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    source = read_table(spark, data_dir, SALE_RECORDS)
+    return ingest_sales(source, root or job_folder(spark, "sales_ingest", data_dir))[0]

@@ -26,6 +26,8 @@ from keytally.session import job_folder
 from keytally.sources import collector
 from keytally.sources.tables import ACTIVITY_LINES, read_table
 
+FILE_DATE = "[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])"
+
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ACTIVITY_LINES)
@@ -236,6 +238,39 @@ def file_load_audit(df: DataFrame) -> DataFrame:
     )
 
 
+def count_history(df: DataFrame) -> DataFrame:
+    """Every period in which a line gave a user's current count in a city, so that past
+    reports can be reproduced.
+
+    The current line is the one with the largest ``line_id`` landed so far.  Lines are
+    first reduced to one for each (city, user, landing time).
+    """
+    landed = collector.well_formed(df.select("line_id", "landed_at", "line")).groupBy(
+        "city_id", "user_id", "landed_at").agg(
+        F.max("line_id").alias("line_id"), F.max_by(count_or_zero("cnt_text"), "line_id").alias("cnt"))
+    by_landing = Window.partitionBy("city_id", "user_id").orderBy("landed_at")
+    before = F.max("line_id").over(by_landing.rowsBetween(Window.unboundedPreceding, -1))
+    current = landed.withColumn("before", before).where("before IS NULL OR line_id > before")
+    return current.select("city_id", "user_id", F.col("landed_at").alias("valid_from"),
+                          F.lead("landed_at").over(by_landing).alias("valid_to"), "line_id", "cnt")
+
+
+def learner_retention(df: DataFrame) -> DataFrame:
+    """Of the users who start in a month, how many are active again in each later month.
+
+    A line's month comes from the first date in its file name; lines of files without one
+    are left out.  Repeated and late lines change nothing.
+    """
+    month = F.trunc(F.regexp_extract("file_name", FILE_DATE, 0).try_cast("date"), "MM")
+    active = (collector.well_formed(df.select("file_name", "line")).select("user_id", month.alias("month"))
+              .where("month IS NOT NULL").distinct())
+    started = active.withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
+    later = F.months_between("month", "cohort").cast("int")
+    users = started.groupBy("cohort", later.alias("months_later")).agg(F.count("*").alias("users"))
+    first = F.first("users").over(Window.partitionBy("cohort").orderBy("months_later"))
+    return users.select("cohort", "months_later", "users", (F.col("users") / first).alias("share"))
+
+
 # --- jobs: (spark, data_dir) -> DataFrame --------------------------------------------
 
 def tsv_scan_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -294,3 +329,11 @@ def duplicate_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_load_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_load_audit(lines(spark, data_dir))
+
+
+def count_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return count_history(lines(spark, data_dir))
+
+
+def learner_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learner_retention(lines(spark, data_dir))

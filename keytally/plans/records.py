@@ -263,6 +263,19 @@ def activity_by_province(learners: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
+def unregistered_users(learners: DataFrame, activity: DataFrame) -> DataFrame:
+    """User ids of activity that no learner has, with the learner that a damaged id
+    probably means: the one whose number its digits form.
+
+    Activity is counted per user id first, so a common id is one row in both joins.
+    """
+    ids = learners.select(F.col("id").alias("learner_id"), F.col("id").cast("string").alias("number")).distinct()
+    used = activity.groupBy("user_id").agg(F.count("*").alias("records"))
+    unknown = used.join(ids, used["user_id"] == ids["number"], "left_anti")
+    digits = F.regexp_replace(F.regexp_replace("user_id", "[^0-9]", ""), "^0+(?=[0-9])", "")
+    return unknown.withColumn("number", digits).join(ids, "number", "left").select("user_id", "records", "learner_id")
+
+
 # --- jobs: (spark, data_dir) -> DataFrame --------------------------------------------
 
 def coerce_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,3 +356,7 @@ def learner_activity_totals_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def activity_by_province_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_by_province(read_table(spark, data_dir, LEARNERS), records(spark, data_dir))
+
+
+def unregistered_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unregistered_users(read_table(spark, data_dir, LEARNERS), records(spark, data_dir))

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.functions.dates import DateRange, parse_date_text, previous_year
-from keytally.operators.aggregates import period_sums, year_on_year
+from keytally.operators.aggregates import growth_percent, period_sums, year_on_year
 from keytally.operators.transforms import filter_date_range
 from keytally.sources.tables import SALE_RECORDS, read_table
 
 DEFAULT_RANGE = DateRange.of("2015-01-01", "2015-12-31")
+YEAR_TO_DATE = DateRange.of("2015-12-31 18:00", "2016-02-29 12:00")
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +101,12 @@ def sales_quartiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
+def growth_to_date(df: DataFrame, rng: DateRange = YEAR_TO_DATE) -> DataFrame:
+    """Totals from the start of the year up to a moment, those of the same span one year
+    earlier, and the growth in percent.  Either bound may be a date or have a time of day."""
+    return period_totals(df, rng).select("cur", "prev", growth_percent(F.col("cur"), F.col("prev")).alias("growth"))
+
+
 # --- jobs: (spark, data_dir) -> DataFrame --------------------------------------------
 
 def sale_date_coerce_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,3 +155,7 @@ def refunds_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_sales_quantiles_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_quartiles(sales(spark, data_dir))
+
+
+def year_to_date_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth_to_date(sales(spark, data_dir))

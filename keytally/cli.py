@@ -18,10 +18,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keytally.plans import ingest, learners, lines, records, sales, sql_jobs, user_functions
+from keytally.plans import (
+    counter_sales,
+    ingest,
+    learners,
+    lines,
+    records,
+    resends,
+    sales,
+    sql_jobs,
+    user_functions,
+)
 from keytally.streaming import jobs as streams
 
-MODULES = (lines, records, learners, sales, sql_jobs, user_functions, ingest, streams)
+MODULES = (lines, resends, records, learners, sales, counter_sales, sql_jobs, user_functions, ingest, streams)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

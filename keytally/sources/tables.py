@@ -14,6 +14,7 @@ ACTIVITY_LINES = "activity_lines"
 ACTIVITY_RECORDS = "activity_records"
 LEARNERS = "learners"
 SALE_RECORDS = "sale_records"
+COUNTER_SALES = "counter_sales"
 
 
 def table_path(base: str, name: str) -> str:

@@ -7,6 +7,7 @@ than four fields) never reach the rollups, and the quarantine jobs list them.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -57,11 +58,19 @@ def malformed_lines(df: DataFrame) -> DataFrame:
     return bad.select("line_id", "file_name", "field_count", "line")
 
 
-def set_aside_malformed(df: DataFrame, quarantine_dir: str) -> DataFrame:
-    """Write the malformed lines to ``quarantine_dir`` (replacing what it held) and
-    return them as stored, so no line is lost silently."""
-    malformed_lines(df).write.mode("overwrite").parquet(quarantine_dir)
-    return df.sparkSession.read.parquet(quarantine_dir)
+def write_quarantine(bad: DataFrame, quarantine_dir: str) -> int:
+    """Write malformed lines to ``quarantine_dir`` (replacing what it held); log and return
+    how many there are, which the written files know without being read."""
+    bad.write.mode("overwrite").parquet(quarantine_dir)
+    count = bad.sparkSession.read.schema(bad.schema).parquet(quarantine_dir).count()
+    logging.getLogger("keytally").info("%d malformed lines set aside in %s", count, quarantine_dir)
+    return count
+
+
+def set_aside_malformed(df: DataFrame, quarantine_dir: str) -> int:
+    """Keep the malformed lines of ``df`` in ``quarantine_dir``, so that none is lost
+    silently, and return their number."""
+    return write_quarantine(malformed_lines(df), quarantine_dir)
 
 
 def latest_counts(df: DataFrame, order: str = "line_id") -> DataFrame:
@@ -107,8 +116,23 @@ def city_rollup_from_text(spark: SparkSession, path: str, constant: int = 70,
         bad = collector.malformed(files).select(
             F.col("file_name"), F.col("line_order"), "field_count", "line"
         )
-        bad.write.mode("overwrite").parquet(quarantine_dir)
-    return city_rollup(files, constant, order="line_order")
+        write_quarantine(bad, quarantine_dir)
+    latest = latest_in_each_block(activity_from_lines(files, "line_order"))
+    totals = latest_per_key_sum(latest, "city_id", "user_id", "n", "line_order", out="cnt")
+    return number_rows(expand_with_constant(totals, "city_id", "cnt", constant), hash_order("city_id", "cnt"))
+
+
+def latest_in_each_block(activity: DataFrame) -> DataFrame:
+    """The last count of each city and user in every block of a text file.
+
+    Places within a block are plain numbers, which a hash aggregate compares; only the rows
+    left over need their whole ``line_order``, which takes a sort.
+    """
+    place = F.col("line_order.pos")
+    last = activity.groupBy("city_id", "user_id", F.col("line_order.file").alias("file"),
+                            F.col("line_order.block").alias("block")).agg(
+        F.max(place).alias("pos"), F.max_by("n", place).alias("n"))
+    return last.select("city_id", "user_id", "n", F.struct("file", "block", "pos").alias("line_order"))
 
 
 def city_rollup_with_buckets(df: DataFrame, constant: int = 70, salts: int = 10,

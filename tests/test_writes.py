@@ -126,7 +126,8 @@ def test_rollup_sets_malformed_lines_aside(spark, odd_dir):
     src = read_table(spark, odd_dir, ACTIVITY_LINES)
     rollup = lines.city_rollup(src, quarantine_dir=quarantine)
     assert_same_rows(rollup, odd_dir, sql_text("city_rollup"))
-    assert_same_rows(spark.read.parquet(quarantine), odd_dir, sql_text("malformed_lines"))
+    count = assert_same_rows(spark.read.parquet(quarantine), odd_dir, sql_text("malformed_lines"))
+    assert lines.set_aside_malformed(src, fresh("quarantine")) == count > 0
 
 
 def test_rollup_from_text_files_equals_table(spark, small_dir, tmp_path):
@@ -143,6 +144,8 @@ def test_rollup_from_text_files_equals_table(spark, small_dir, tmp_path):
         with open(folder / f"batch-{i:06d}.tsv", "w", encoding="utf-8", newline="") as fh:
             fh.write("".join(r.line + "\n" for r in rows))
     files = read_collector_files(spark, str(folder))
+    reduced = lines.latest_in_each_block(lines.activity_from_lines(files, "line_order"))
+    assert "SortAggregate" not in reduced._jdf.queryExecution().executedPlan().toString()
     from_files = lines.city_totals(files, order="line_order")
     from_table = lines.city_totals(src)
     assert from_files.exceptAll(from_table).count() == 0

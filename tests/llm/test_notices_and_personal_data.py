@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keytally.llm.licences import EXACT, scan_licences
 from keytally.llm.personal_data import (
-    KINDS, fit_phones, listed, redact, with_personal_data, without_personal_data)
+    KINDS, fit_numbers, listed, redact, with_personal_data, without_personal_data)
 
 
 def words_of(text):
@@ -86,13 +86,30 @@ def test_phones_without_plus_are_learned(make_docs):
     number = lambda: f"({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}"
     noise = lambda: rng.choice(["2015-03-01 14", "12.50 - 13.75", "1 000 000 000", "3.14159265", "10 20 30 40 50"])
     docs = make_docs(*[(i, f"see {noise()} or +1 {number()} now") for i in range(400)])
-    model = fit_phones(docs)
+    model = fit_numbers(docs)
     assert model is not None
     new = make_docs((1, f"ring 1 {number()} today"), (2, f"on {noise()} there"), (3, f"+1 {number()}"))
     found = {r.doc_id: [s.value[:3] for s in r.added] for r in with_personal_data(new, model).collect()}
     assert found == {1: ["1 ("], 2: [], 3: []}
 
 
+def test_numbers_side_by_side(make_docs):
+    # Card and phone numbers made up for the test.
+    rng = random.Random(14)
+    phone = lambda: f"+1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}"
+
+    def card():
+        start = "".join(rng.choices("0123456789", k=15))
+        return next(start + d for d in "0123456789" if luhn(start + d))
+
+    model = fit_numbers(make_docs(*[(i, f"paid {card()} then {phone()} from 10.20.30.{i % 256}") for i in range(300)]))
+    parts = {1: [card(), card()], 2: [phone(), "190.137.223.204"], 3: [card(), card(), card()]}
+    new = make_docs(*[(i, "see " + " ".join(p) + " now") for i, p in parts.items()])
+    found = with_personal_data(new, model).select("doc_id", redact(F.col("text"), F.concat("strict", "added")).alias("text"))
+    assert {r.doc_id: r.text for r in found.collect()} == {
+        1: "see [card] [card] now", 2: "see [phone] [ip] now", 3: "see [card] [card] [card] now"}
+
+
 def test_redaction(make_docs, odd_docs):
     docs = make_docs((1, "é a@b.co, 1.2.3.4!"), (2, "nothing"), (3, None))
     out = with_personal_data(docs, None).select("doc_id", redact(F.col("text"), F.col("strict")).alias("text"))

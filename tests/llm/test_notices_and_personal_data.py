@@ -93,6 +93,16 @@ def test_phones_without_plus_are_learned(make_docs):
     assert found == {1: ["1 ("], 2: [], 3: []}
 
 
+def test_national_phones_do_not_count_as_wrong(make_docs):
+    # Numbers made up for the test; a third of them lack their plus sign or country code.
+    rng = random.Random(15)
+    number = lambda: f"({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}"
+    docs = make_docs(*[(i, f"on 2015-03-{10 + i % 20} from {['+1 ', '+1 ', '+1 ', '+1 ', '1 ', ''][i % 6]}{number()} now") for i in range(300)])
+    new = make_docs((1, f"ring {number()} today"), (2, "on 2016-04-11 there"), (3, f"ring 1 {number()} today"))
+    found = with_personal_data(new, fit_numbers(docs)).select("doc_id", redact(F.col("text"), F.col("added")).alias("text"))
+    assert {r.doc_id: r.text for r in found.collect()} == {1: "ring [phone] today", 2: "on 2016-04-11 there", 3: "ring [phone] today"}
+
+
 def test_numbers_side_by_side(make_docs):
     # Card and phone numbers made up for the test.
     rng = random.Random(14)

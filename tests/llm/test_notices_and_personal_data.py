@@ -103,6 +103,13 @@ def test_national_phones_do_not_count_as_wrong(make_docs):
     assert {r.doc_id: r.text for r in found.collect()} == {1: "ring [phone] today", 2: "on 2016-04-11 there", 3: "ring [phone] today"}
 
 
+def test_rare_phones_are_learned(make_docs):
+    # Numbers made up for the test; one text of 75 holds one.
+    docs = make_docs(*[(i, f"text {i} from +1 ({200 + i // 10}) 555-{1000 + i} now" if i % 75 == 0 else f"text {i}") for i in range(3000)])
+    model = fit_numbers(docs, learn_from=150)
+    assert model is not None and 3 in model[1]
+
+
 def test_numbers_side_by_side(make_docs):
     # Card and phone numbers made up for the test.
     rng = random.Random(14)

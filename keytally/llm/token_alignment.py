@@ -20,7 +20,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from hashlib import sha256
-from itertools import accumulate
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -29,37 +29,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.llm.staging import documents, stage
-from keytally.llm.token_ids import BYTE_LETTERS, Words, runs, tokenizer_path
+from keytally.llm.token_ids import Words, runs, tokenizer_path
 
 PIECE_FILE = "piece_bpe_32k.model"
 PIECE_SPACE = "▁"
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 300_000
 KNOWN_CHARACTERS = 16_000_000
 LINKS_IN_WINDOW = 24_000_000
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 _WORD_GAP = re.compile(r" (?<=\S )(?=\S)")
 
-Group = tuple[list[int], list[int]]
+def common_cuts(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of each side lie before every end that both sides share, in order.
 
-
-def common_groups(ids_a: list[int], ends_a: Sequence[int], ids_b: list[int], ends_b: Sequence[int]) -> list[Group]:
-    """The ids on both sides between each two ends that both sides share.
-
-    Ends rise and the last ones are equal.
+    Ends rise on either side.
     """
-    place_a, place_b = dict(zip(ends_a, range(1, len(ids_a) + 1))), dict(zip(ends_b, range(1, len(ids_b) + 1)))
-    groups, a, b = [], 0, 0
-    for end in sorted(place_a.keys() & place_b.keys()):
-        next_a, next_b = place_a[end], place_b[end]
-        groups.append((ids_a[a:next_a], ids_b[b:next_b]))
-        a, b = next_a, next_b
-    return groups
+    place_a = dict(zip(ends_a.tolist(), range(1, len(ends_a) + 1)))
+    place_b = dict(zip(ends_b.tolist(), range(1, len(ends_b) + 1)))
+    shared = sorted(place_a.keys() & place_b.keys())
+    return tuple(np.fromiter(map(place.__getitem__, shared), np.int64, len(shared)) for place in (place_a, place_b))
 
 
-def written(groups: list[Group]) -> str:
-    """Groups as text: ids joined by commas, a bar between both sides, a semicolon between groups."""
-    return ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
+def id_texts(size: int, last_sign: str) -> list[str]:
+    """Every id below ``size`` followed by a comma, then by the sign that closes its side of a group."""
+    return [f"{i}{sign}" for i in range(size) for sign in (",", last_sign)]
 
 
 class AlignedWords:
@@ -73,13 +67,16 @@ class AlignedWords:
         self.bytes_side = Tokenizer.from_file(byte_path)
         self.bytes_side.encode_special_tokens = True
         self.pieces_side = SentencePieceProcessor(model_file=piece_path)
-        letters = {letter: byte for byte, letter in BYTE_LETTERS.items()}
         names = self.bytes_side.get_vocab()
-        self.bytes_a = {i: bytes(letters[c] for c in name) if letters.keys() >= set(name) else name.encode()
-                        for name, i in names.items()}
+        # Every character of a byte-level token stands for one byte.
+        self.sizes_a = np.zeros(max(names.values()) + 1, np.int64)
+        self.sizes_a[list(names.values())] = list(map(len, names))
         pieces = map(self.pieces_side.id_to_piece, range(self.pieces_side.get_piece_size()))
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.pieces_side.is_byte(i) else p.replace(PIECE_SPACE, " ").encode()
                         for i, p in enumerate(pieces)]
+        self.sizes_b = np.array(list(map(len, self.bytes_b)))
+        self.texts = id_texts(len(self.sizes_a), "|") + id_texts(len(self.sizes_b), ";")
+        self.text_sizes = np.array(list(map(len, self.texts)))
         self.start()
 
     def start(self) -> None:
@@ -94,22 +91,45 @@ class AlignedWords:
 
     def learn(self, words: list[str]) -> None:
         """Align ``words`` and append them to the known ones."""
-        encoded = self.bytes_side.encode_batch_fast([" " + w for w in words], add_special_tokens=False)
-        exact, counts, links = [], [], []
-        for word, a, b in zip(words, (e.ids for e in encoded), self.pieces_side.encode(words, num_threads=1)):
-            tokens_a, tokens_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-            same = b"".join(tokens_a) == b"".join(tokens_b) == b" " + word.encode()
-            groups = common_groups(a, list(accumulate(map(len, tokens_a))),
-                                   b, list(accumulate(map(len, tokens_b)))) if same else []
-            before = len(links)
-            links += [self.pairs[i << 32 | j] for ids_a, ids_b in groups for i in ids_a for j in ids_b]
-            exact.append(same)
-            counts.append((len(a), len(b), len(groups), len(links) - before))
-            self.groups.append(written(groups))
-        counts = np.array(counts, np.int64).reshape(-1, len(COUNTS))
-        self.exact = np.concatenate([self.exact, np.array(exact, bool)])
+        found = self.pieces_side.encode(words, num_threads=1)
+        exact = np.array([b"".join(map(self.bytes_b.__getitem__, ids)) == b" " + word.encode()
+                          for word, ids in zip(words, found)], bool)
+        good = list(compress(words, exact))
+        encoded = self.bytes_side.encode_batch_fast([" " + w for w in good], add_special_tokens=False)
+        ids_a = np.fromiter(chain.from_iterable(e.ids for e in encoded), np.int64)
+        ids_b = np.fromiter(chain.from_iterable(compress(found, exact)), np.int64)
+        ends_a, ends_b = np.cumsum(self.sizes_a[ids_a]), np.cumsum(self.sizes_b[ids_b])
+        # The words lie end to end, and every end of a word is shared.
+        to_a, to_b = common_cuts(ends_a, ends_b)
+        in_a, in_b = np.diff(to_a, prepend=0), np.diff(to_b, prepend=0)
+        word_ends = np.cumsum([1 + len(w.encode()) for w in good])
+        word = np.searchsorted(word_ends, ends_a[to_a - 1])
+
+        links = in_a * in_b
+        group = np.repeat(np.arange(len(links)), links)
+        nth = np.arange(links.sum()) - np.repeat(np.cumsum(links) - links, links)
+        pairs = ids_a[(to_a - in_a)[group] + nth // in_b[group]] << 32 | ids_b[(to_b - in_b)[group] + nth % in_b[group]]
+        distinct, which = np.unique(pairs, return_inverse=True)
+        numbers = np.array([self.pairs[pair] for pair in distinct.tolist()], np.int64)[which]
+
+        # Written order: the first side of a group, then its second side.
+        texts = np.zeros(len(ids_a) + len(ids_b), np.int64)
+        last_a, last_b = np.zeros(len(ids_a), np.int64), np.zeros(len(ids_b), np.int64)
+        last_a[to_a - 1] = last_b[to_b - 1] = 1
+        texts[np.arange(len(ids_a)) + np.repeat(to_b - in_b, in_a)] = 2 * ids_a + last_a
+        texts[np.arange(len(ids_b)) + np.repeat(to_a, in_b)] = 2 * (len(self.sizes_a) + ids_b) + last_b
+        joined = "".join(map(self.texts.__getitem__, texts.tolist()))
+        tokens = np.bincount(word, in_a + in_b, len(good)).astype(np.int64)
+        written = np.concatenate([[0], np.cumsum(self.text_sizes[texts])])[np.cumsum(tokens)].tolist()
+        groups = iter([joined[a:b - 1] for a, b in zip([0, *written], written)])
+        self.groups += [next(groups) if same else "" for same in exact.tolist()]
+
+        counts = np.zeros((len(words), len(COUNTS)), np.int64)
+        for n, amount in enumerate((in_a, in_b, np.ones(len(word)), links)):
+            counts[exact, n] = np.bincount(word, amount, len(good))
+        self.exact = np.concatenate([self.exact, exact])
         self.first_link = np.concatenate([self.first_link, len(self.links) + np.cumsum(counts[:, 3]) - counts[:, 3]])
-        self.links = np.concatenate([self.links, np.array(links, np.int64)])
+        self.links = np.concatenate([self.links, numbers])
         self.counts = np.concatenate([self.counts, counts])
         self.characters += sum(map(len, words))
 

@@ -19,7 +19,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from keytally.plans import (
+    activity_periods,
     counter_sales,
+    daily_merge,
     ingest,
     learners,
     lines,
@@ -31,7 +33,8 @@ from keytally.plans import (
 )
 from keytally.streaming import jobs as streams
 
-MODULES = (lines, resends, records, learners, sales, counter_sales, sql_jobs, user_functions, ingest, streams)
+MODULES = (lines, activity_periods, resends, records, learners, sales, counter_sales, sql_jobs, user_functions,
+           ingest, daily_merge, streams)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -1,5 +1,4 @@
-"""Jobs that write: typed ingest with a quarantine, the rollup export, and the
-day-by-day upsert of each user's latest count.
+"""Jobs that write: typed ingest with a quarantine, and the rollup export.
 
 All outputs are Parquet or text folders that a rerun rewrites in place:
 
@@ -7,37 +6,32 @@ All outputs are Parquet or text folders that a rerun rewrites in place:
   partitions ``kind=activity`` and ``kind=malformed`` of one folder for each load, each
   further split by landing day; a rerun replaces exactly its own load.
 * ``export_city_rollup`` writes ``(city_id,cnt)`` text lines in rollup order.
-* ``upsert_latest_by_day`` keeps a table keyed by (city, user) with the count from
-  the largest ``line_id`` seen so far.  Every landing day stores only the keys that it
-  changed; all days of a call appear together when its write has committed, so a stopped
-  call changes nothing and is run again, and a rerun of merged lines adds nothing.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.functions.dates import parse_date_text
-from keytally.functions.numbers import count_or_zero, parse_int32
+from keytally.functions.numbers import parse_int32
 from keytally.functions.text import ASCII_WS_CHARS
 from keytally.operators.aggregates import latest_per_key_sum
 from keytally.operators.layout import hash_order, number_rows
 from keytally.operators.transforms import expand_with_constant
-from keytally.plans.lines import city_rollup, city_rollup_from_text, lines, set_aside_malformed
+from keytally.plans.lines import city_rollup, city_rollup_from_text, lines
 from keytally.sources.tables import ACTIVITY_LINES, SALE_RECORDS, read_table
 from keytally.session import job_folder
 from keytally.sources import collector
-from keytally.sources.sinks import read_parquet_or_none, write_text_lines
+from keytally.sources.sinks import write_text_lines
 
 ACTIVITY_KIND = "activity"
 MALFORMED_KIND = "malformed"
 TYPED_COLUMNS = ["line_id", "file_name", "landed_at", "city_id", "school_id", "user_id",
                  "cnt_text", "cnt"]
 QUARANTINE_COLUMNS = ["line_id", "file_name", "landed_at", "field_count", "line"]
-LATEST_SCHEMA = "city_id string, user_id string, line_id bigint, cnt int"
 
 
 # --- typed ingest with quarantine ------------------------------------------------------
@@ -134,53 +128,6 @@ def write_rollup(rollup: DataFrame, out_dir: str) -> DataFrame:
     return rendered
 
 
-# --- day-by-day upsert ---------------------------------------------------------------------
-
-def _changes(root: str) -> str:
-    return os.path.join(root, "changes")
-
-
-def merge_latest(rows: DataFrame, *more_keys: str) -> DataFrame:
-    """Per city, user and ``more_keys`` the row with the largest ``line_id``."""
-    return rows.groupBy("city_id", "user_id", *more_keys).agg(
-        F.max("line_id").alias("line_id"), F.max_by("cnt", "line_id").alias("cnt")
-    )
-
-
-def read_latest_table(spark: SparkSession, root: str) -> DataFrame:
-    """The table as of the last committed call, empty before the first."""
-    stored = read_parquet_or_none(spark, _changes(root))
-    if stored is None:
-        return spark.createDataFrame([], LATEST_SCHEMA)
-    return merge_latest(stored)
-
-
-def upsert_latest_by_day(df: DataFrame, root: str) -> DataFrame:
-    """Merge collector lines into the latest-count table at ``root`` and return it.
-
-    Lines may come in any order and more than once, also for days merged before.  A day
-    writes the keys whose ``line_id`` is larger than on all earlier days of the call and
-    in the table.
-    """
-    spark = df.sparkSession
-    parsed = collector.well_formed(df.select("line_id", "landed_at", "line"))
-    daily = merge_latest(parsed.select(
-        "city_id", "user_id", "line_id", count_or_zero("cnt_text").alias("cnt"),
-        F.to_date("landed_at").alias("day")), "day")
-    earlier = (Window.partitionBy("city_id", "user_id").orderBy("day")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    newer = daily.withColumn("before", F.max("line_id").over(earlier)).where(
-        "before IS NULL OR line_id > before").drop("before")
-    stored = read_parquet_or_none(spark, _changes(root))
-    if stored is not None:
-        known = merge_latest(stored).select("city_id", "user_id", F.col("line_id").alias("known_id"))
-        newer = newer.join(known, ["city_id", "user_id"], "left").where(
-            "known_id IS NULL OR line_id > known_id").drop("known_id")
-    newer.repartition("day", F.pmod(F.xxhash64("user_id"), F.lit(8))).write.mode("append").partitionBy(
-        "day").parquet(_changes(root))
-    return read_latest_table(spark, root)
-
-
 # --- jobs: (spark, data_dir) -> DataFrame --------------------------------------------
 
 def activity_ingest_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -191,15 +138,8 @@ def activity_ingest_job(spark: SparkSession, data_dir: str, root: str | None = N
 
 def city_rollup_export_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or job_folder(spark, "city_rollup_export", data_dir)
-    # The quarantine is a filter and a write, cheapest on the table as stored.
-    set_aside_malformed(read_table(spark, data_dir, ACTIVITY_LINES),
-                        os.path.join(root, "malformed"))
-    return export_city_rollup(lines(spark, data_dir), os.path.join(root, "lines"))
-
-
-def latest_count_upsert_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    source = read_table(spark, data_dir, ACTIVITY_LINES)
-    return upsert_latest_by_day(source, root or job_folder(spark, "latest_count_upsert", data_dir))
+    return export_city_rollup(lines(spark, data_dir), os.path.join(root, "lines"),
+                              quarantine_dir=os.path.join(root, "malformed"))
 
 
 def rollup_text_folder_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

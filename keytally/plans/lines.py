@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keytally.functions.numbers import count_or_zero
@@ -23,10 +23,12 @@ from keytally.operators.layout import (
     place_in_buckets,
 )
 from keytally.operators.transforms import expand_with_constant
-from keytally.session import job_folder
+from keytally.session import job_folder, remove_at_exit, work_folder
 from keytally.sources import collector
 from keytally.sources.tables import ACTIVITY_LINES, read_table
 
+#: The part of a text file that holds a line; places in it are plain numbers.
+BLOCK = ("line_order.file", "line_order.block")
 FILE_DATE = "[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])"
 
 
@@ -73,6 +75,25 @@ def set_aside_malformed(df: DataFrame, quarantine_dir: str) -> int:
     return write_quarantine(malformed_lines(df), quarantine_dir)
 
 
+def latest_and_malformed(df: DataFrame, place: Column, bad: Column, quarantine_dir: str,
+                         *within: str) -> DataFrame:
+    """The last count of each city and user (by ``place``, in each ``within``), setting the
+    malformed lines aside in the same pass over the text.
+
+    One aggregation reduces the well-formed lines and hands on each malformed one, described by
+    the struct ``bad``, as a group of its own.  Returns city_id, user_id, place, n and ``within``.
+    """
+    parsed = collector.parse_lines(df)
+    reduced = parsed.groupBy("city_id", "user_id", *within, F.when(F.col("malformed"), bad).alias("bad")).agg(
+        F.max(place).alias("place"), F.max_by(count_or_zero("cnt_text"), place).alias("n"))
+    path = work_folder(df.sparkSession, "reduced-lines")
+    reduced.write.parquet(path)
+    remove_at_exit(df.sparkSession, path)
+    stored = df.sparkSession.read.schema(reduced.schema).parquet(path)
+    write_quarantine(stored.where("bad IS NOT NULL").select("bad.*"), quarantine_dir)
+    return stored.where("bad IS NULL").drop("bad")
+
+
 def latest_counts(df: DataFrame, order: str = "line_id") -> DataFrame:
     """Per (city, user): the latest line's ``order`` value and its count."""
     latest = latest_per_key(activity_from_lines(df, order), ["city_id", "user_id"], "n", order)
@@ -91,16 +112,19 @@ def city_rollup(df: DataFrame, constant: int = 70, order: str = "line_id",
                 quarantine_dir: str | None = None) -> DataFrame:
     """Collector lines to two ordered rows per city: the latest-count total and the
     constant, numbered by ``sort`` (default: Java hash of the city, then value
-    descending, then city).  ``order`` is the column giving file order (``line_id``,
-    or ``line_order`` from text files).  With ``quarantine_dir`` the malformed lines
-    are written there first.
+    descending, then city).  ``order`` is the column giving file order.  With
+    ``quarantine_dir`` the malformed lines are written there, in the same pass over the text.
 
     Plan: scan (pruned to ``line_id``, ``line``) -> parse -> hash aggregate by city
     and user -> hash aggregate by city -> expand -> range-partitioned sort.
     """
-    if quarantine_dir is not None:
-        set_aside_malformed(df, quarantine_dir)
-    expanded = expand_with_constant(city_totals(df, order), "city_id", "cnt", constant)
+    if quarantine_dir is None:
+        totals = city_totals(df, order)
+    else:
+        bad = F.struct("line_id", "file_name", "field_count", "line")
+        latest = latest_and_malformed(df.select("line_id", "file_name", "line"), F.col("line_id"), bad, quarantine_dir)
+        totals = latest.groupBy("city_id").agg(F.sum("n").cast("bigint").alias("cnt"))
+    expanded = expand_with_constant(totals, "city_id", "cnt", constant)
     return number_rows(expanded, sort("city_id", "cnt"))
 
 
@@ -112,12 +136,12 @@ def city_rollup_from_text(spark: SparkSession, path: str, constant: int = 70,
     latest count of a user; malformed lines go to ``quarantine_dir`` when given.
     """
     files = collector.read_collector_files(spark, path)
-    if quarantine_dir is not None:
-        bad = collector.malformed(files).select(
-            F.col("file_name"), F.col("line_order"), "field_count", "line"
-        )
-        write_quarantine(bad, quarantine_dir)
-    latest = latest_in_each_block(activity_from_lines(files, "line_order"))
+    if quarantine_dir is None:
+        latest = latest_in_each_block(activity_from_lines(files, "line_order"))
+    else:
+        bad = F.struct("file_name", "line_order", "field_count", "line")
+        latest = latest_and_malformed(files, F.col("line_order.pos"), bad, quarantine_dir, *BLOCK).select(
+            "city_id", "user_id", "n", F.struct("file", "block", F.col("place").alias("pos")).alias("line_order"))
     totals = latest_per_key_sum(latest, "city_id", "user_id", "n", "line_order", out="cnt")
     return number_rows(expand_with_constant(totals, "city_id", "cnt", constant), hash_order("city_id", "cnt"))
 
@@ -129,9 +153,7 @@ def latest_in_each_block(activity: DataFrame) -> DataFrame:
     left over need their whole ``line_order``, which takes a sort.
     """
     place = F.col("line_order.pos")
-    last = activity.groupBy("city_id", "user_id", F.col("line_order.file").alias("file"),
-                            F.col("line_order.block").alias("block")).agg(
-        F.max(place).alias("pos"), F.max_by("n", place).alias("n"))
+    last = activity.groupBy("city_id", "user_id", *BLOCK).agg(F.max(place).alias("pos"), F.max_by("n", place).alias("n"))
     return last.select("city_id", "user_id", "n", F.struct("file", "block", "pos").alias("line_order"))
 
 
@@ -313,10 +335,8 @@ def latest_count_per_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_rollup_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    # The quarantine is a filter and a write, cheapest on the table as stored.
-    raw = read_table(spark, data_dir, ACTIVITY_LINES)
-    set_aside_malformed(raw, root or job_folder(spark, "city_rollup_malformed", data_dir))
-    return city_rollup(lines(spark, data_dir), 70)
+    return city_rollup(lines(spark, data_dir), 70,
+                       quarantine_dir=root or job_folder(spark, "city_rollup_malformed", data_dir))
 
 
 def city_rollup_with_buckets_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ and returns a lazy DataFrame, except where a step must write (positions).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keytally.functions.numbers import count_or_zero, parse_int32
@@ -24,6 +24,7 @@ from keytally.operators.aggregates import (
 from keytally.operators.layout import code_unit_key, hash_order, number_rows, place_in_buckets
 from keytally.operators.layout import rebalance as rebalance_rows
 from keytally.operators.transforms import expand_with_constant as expand
+from keytally.session import remove_at_exit, work_folder
 from keytally.sources.tables import ACTIVITY_RECORDS, LEARNERS, read_table
 
 RECORD_COLUMNS = ["rec_id", "city_id", "school_id", "user_id", "cnt", "loaded_at"]
@@ -86,15 +87,24 @@ def city_rollup_from_records(df: DataFrame, constant: int = 70) -> DataFrame:
     return number_rows(expanded_city_totals(df, constant), hash_order("city_id", "cnt"))
 
 
-def sorted_records(df: DataFrame) -> DataFrame:
+def sorted_records(df: DataFrame, most_cities: int = 1_000_000) -> DataFrame:
     """Whole records numbered by hash of city, count descending, city, ``rec_id``.
 
-    The hash runs once per record inside the scan stage; the sort is a
-    range-partitioned global sort, so a hot city spreads over several tasks.
+    Each distinct city is hashed once.  Up to ``most_cities`` of them are broadcast to the
+    records; more are joined by a shuffle.  The sort is a range-partitioned global sort, so a
+    hot city spreads over several tasks.
     """
-    keyed = with_count(df.select(*RECORD_COLUMNS), "_n")
-    order = hash_order("city_id", "_n", "rec_id")
-    return number_rows(keyed, order, pos_type="bigint").drop("_n")
+    cities = df.select(F.col("city_id").alias("_city")).where("_city IS NOT NULL").distinct().withColumn(
+        "_hash", java_string_hash("_city"))
+    path = work_folder(df.sparkSession, "city-hashes")
+    cities.write.parquet(path)
+    remove_at_exit(df.sparkSession, path)
+    hashed = df.sparkSession.read.parquet(path)
+    if hashed.count() <= most_cities:
+        hashed = F.broadcast(hashed)
+    keyed = with_count(df.select(*RECORD_COLUMNS), "_n").join(hashed, F.col("city_id") == F.col("_city"), "left")
+    order = [(F.col("_hash"), False), *hash_order("city_id", "_n", "rec_id")[1:]]
+    return number_rows(keyed, order, pos_type="bigint").drop("_n", "_city", "_hash")
 
 
 def city_buckets(df: DataFrame, n: int = 2) -> DataFrame:
@@ -276,6 +286,42 @@ def unregistered_users(learners: DataFrame, activity: DataFrame) -> DataFrame:
     return unknown.withColumn("number", digits).join(ids, "number", "left").select("user_id", "records", "learner_id")
 
 
+def one_character_left_out(text: str) -> Column:
+    """(place, rest) for every character that can be left out of ``text``."""
+    places = F.slice(F.sequence(F.lit(1), F.length(text) + 1), F.lit(1), F.length(text))
+    return F.transform(places, lambda i: F.struct(
+        i.alias("place"), F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))).alias("rest")))
+
+
+def learner_id_typos(learners: DataFrame, activity: DataFrame) -> DataFrame:
+    """User ids that no learner has, with the learners whose id differs by one wrong, missing or
+    extra character, how many there are, and the records of the user id.
+
+    Two texts that differ in one character are equal without it, and a text with one character
+    more equals the other once that is left out.  So both sides list what leaving out each
+    character gives, and are joined on it; ids are never compared pair by pair.
+    """
+    ids = learners.select(F.col("id").alias("learner_id"), F.col("id").cast("string").alias("number")).distinct()
+    used = activity.where("user_id IS NOT NULL").groupBy("user_id").agg(F.count("*").alias("records"))
+    unknown = used.join(ids, used["user_id"] == ids["number"], "left_anti")
+
+    def keys(df: DataFrame, text: str, whole: int, shorter: int) -> DataFrame:
+        """(kind, place, rest): 0 for one other character, 1 and 2 for one more on either side."""
+        left_out = one_character_left_out(text)
+        found = F.concat(
+            F.transform(left_out, lambda s: F.struct(F.lit(0).alias("kind"), s["place"].alias("place"), s["rest"].alias("rest"))),
+            F.transform(left_out, lambda s: F.struct(F.lit(shorter).alias("kind"), F.lit(0).alias("place"), s["rest"].alias("rest"))),
+            F.array(F.struct(F.lit(whole).alias("kind"), F.lit(0).alias("place"), F.col(text).alias("rest"))))
+        return df.select("*", F.inline(F.array_distinct(found)))
+
+    # No learner id has more than 20 characters, so longer texts have no candidate.
+    damaged = keys(unknown.where(F.length("user_id") <= 21), "user_id", whole=1, shorter=2)
+    pairs = damaged.join(keys(ids, "number", whole=2, shorter=1), ["kind", "place", "rest"]).select(
+        "user_id", "learner_id", "records").distinct()
+    candidates = F.count("*").over(Window.partitionBy("user_id"))
+    return pairs.select("user_id", "learner_id", candidates.alias("candidates"), "records")
+
+
 # --- jobs: (spark, data_dir) -> DataFrame --------------------------------------------
 
 def coerce_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,3 +406,7 @@ def activity_by_province_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unregistered_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return unregistered_users(read_table(spark, data_dir, LEARNERS), records(spark, data_dir))
+
+
+def learner_id_typos_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learner_id_typos(read_table(spark, data_dir, LEARNERS), records(spark, data_dir))

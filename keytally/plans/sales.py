@@ -107,6 +107,21 @@ def growth_to_date(df: DataFrame, rng: DateRange = YEAR_TO_DATE) -> DataFrame:
     return period_totals(df, rng).select("cur", "prev", growth_percent(F.col("cur"), F.col("prev")).alias("growth"))
 
 
+def sales_subtotals(df: DataFrame) -> DataFrame:
+    """Totals by seller, region and month with every subtotal and the grand total.
+
+    ``by_name``, ``by_state`` and ``by_month`` tell which fields a row is broken down by, since
+    NULL is also a value.  Sales are summed for each full combination first, so the eight
+    groupings only see those sums.
+    """
+    fields = ["name", "state", "month"]
+    month = F.trunc(parse_date_text("sale_date"), "MM")
+    full = df.select("name", "state", month.alias("month"), "sales").groupBy(*fields).agg(
+        F.sum("sales").alias("sales"), F.count("*").alias("rows"))
+    grouped = [(F.grouping(f) == 0).alias(f"by_{f}") for f in fields]
+    return full.cube(*fields).agg(*grouped, F.coalesce(F.sum("sales"), F.lit(0.0)).alias("total"), F.sum("rows").alias("n"))
+
+
 # --- jobs: (spark, data_dir) -> DataFrame --------------------------------------------
 
 def sale_date_coerce_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,3 +174,7 @@ def approx_sales_quantiles_by_state_job(spark: SparkSession, data_dir: str) -> D
 
 def year_to_date_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth_to_date(sales(spark, data_dir))
+
+
+def sales_subtotals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales_subtotals(sales(spark, data_dir))

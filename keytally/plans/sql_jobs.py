@@ -98,12 +98,12 @@ def register_year_on_year(spark: SparkSession, name: str, rng: DateRange):
 
 
 def city_rollup_sql(spark: SparkSession, view: str = ACTIVITY_RECORDS,
-                    parts: int = 4) -> DataFrame:
+                    users_in_call: int = 50_000) -> DataFrame:
     """Per city the sum of users' latest counts through the named aggregate.
 
-    Native aggregation first keeps one row per (city, user).  The users of every city
-    are split into ``parts`` by a hash, each of which is one Python call; more parts
-    suit cities with more users than one task can hold.
+    Native aggregation first keeps one row per (city, user).  A hash then splits the users of
+    each city into calls of about ``users_in_call``, whose sums Spark adds up, so no Python
+    worker has to hold a whole large city.
     """
     register_functions(spark)
     register_latest_count_sum(spark)
@@ -112,9 +112,13 @@ def city_rollup_sql(spark: SparkSession, view: str = ACTIVITY_RECORDS,
           SELECT city_id, user_id, max_by(count_or_zero(cnt), rec_id) AS cnt,
                  max(rec_id) AS rec_id
           FROM {view} GROUP BY city_id, user_id),
+        sizes AS (
+          SELECT city_id AS city, 1 + count(*) DIV {int(users_in_call)} AS calls
+          FROM latest GROUP BY city_id),
         parts AS (
           SELECT city_id, latest_count_sum(user_id, cnt, rec_id) AS cnt
-          FROM latest GROUP BY city_id, pmod(xxhash64(user_id), {int(parts)}))
+          FROM latest JOIN sizes ON city_id <=> city
+          GROUP BY city_id, pmod(xxhash64(user_id), calls))
         SELECT city_id, CAST(sum(cnt) AS BIGINT) AS cnt FROM parts GROUP BY city_id
     """)
 

@@ -75,7 +75,7 @@ def test_named_aggregate_on_raw_rows_equals_native(spark, odd_dir):
 
 def test_city_rollup_sql_split_into_parts(spark, odd_dir):
     sql_jobs.register_views(spark, odd_dir, (ACTIVITY_RECORDS,))
-    split = sql_jobs.city_rollup_sql(spark, ACTIVITY_RECORDS, parts=3)
+    split = sql_jobs.city_rollup_sql(spark, ACTIVITY_RECORDS, users_in_call=3)
     native = records.city_latest_totals(read_table(spark, odd_dir, ACTIVITY_RECORDS))
     assert split.exceptAll(native).count() == 0 and native.exceptAll(split).count() == 0
 

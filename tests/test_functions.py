@@ -183,14 +183,12 @@ def test_line_parsing_cases(spark):
     assert parsed[10].cnt_text == "1\r"
 
 
-# Sales rows made up for these tests.
-SALES = [
-    (1, "Harbour Books", 1200.0, 0.0, "WA", "2014-03-04"),
-    (2, "Night Kiosk", 1800.0, 90.0, "OR", "2014-08-21"),
-    (3, "Paper & Ink", 2400.0, 0.0, "OR", "2015-04-17"),
-    (4, "Corner Press", 3300.0, 150.0, "OR", "2015-09-30"),
-    (5, "Old Mill Maps", 1800.0, 0.0, "ID", "2015-11-02"),
-]
+# Sales made up for these tests: within the year, refunded, on the bounds, and without an amount or date.
+SALES = [(n, f"seller {n % 3}", amount, None, state, day) for n, (amount, state, day) in enumerate([
+    (30.5, "north", "2015-01-02"), (-10.0, "north", "2015-07-19 08:30:00"), (19.5, "south", "2015-12-30"),
+    (20.0, "north", "2014-01-02"), (30.0, "south", "2014-12-30"),
+    (7.0, "north", "2015-01-01"), (7.0, "south", "2015-12-31"), (7.0, "north", "2014-01-01"), (7.0, "north", "2014-12-31"),
+    (None, "south", "2015-05-05"), (1000.0, "south", "19/07/2015"), (1000.0, "south", None)])]
 SALES_SCHEMA = "id bigint, name string, sales double, discount double, state string, sale_date string"
 
 
@@ -200,25 +198,21 @@ def growth_of(spark, rows, partitions=1):
 
 
 @pytest.mark.parametrize("partitions", [1, 2, 4])
-def test_year_on_year_golden(spark, partitions):
-    assert growth_of(spark, SALES, partitions) == [pytest.approx(150.0)]
+def test_growth_leaves_out_bounds_and_unreadable_rows(spark, partitions):
+    assert growth_of(spark, SALES, partitions) == [pytest.approx(-20.0)]
 
 
-def test_year_on_year_bounds_and_bad_rows(spark):
-    extra = [(6, "b", 9.0, 0.0, "X", d) for d in ("2015-01-01", "2015-12-31", "2014-01-01",
-                                                 "2014-12-31")]
-    extra += [(7, "n", None, 0.0, "X", "2015-05-05"), (8, "d", 5.0, 0.0, "X", None),
-              (9, "d", 5.0, 0.0, "X", "2015-02-30")]
-    assert growth_of(spark, SALES + extra) == [pytest.approx(150.0)]
-    assert growth_of(spark, SALES[2:]) == [0.0]
-    assert growth_of(spark, []) == [0.0]
-    assert growth_of(spark, SALES[:2]) == [pytest.approx(-100.0)]
+def test_growth_without_one_of_the_years(spark):
+    this_year = [r for r in SALES if (r[5] or "").startswith("2015")]
+    last_year = [r for r in SALES if (r[5] or "").startswith("2014")]
+    assert growth_of(spark, this_year) == growth_of(spark, []) == [0.0]
+    assert growth_of(spark, last_year) == [pytest.approx(-100.0)]
 
 
 def test_period_sums_by_group_keep_groups_without_rows(spark):
-    df = spark.createDataFrame(SALES + [(9, "z", 1.0, 0.0, "ZZ", "2013-05-05")], SALES_SCHEMA)
+    df = spark.createDataFrame(SALES + [(99, "x", 1.0, None, "west", "2012-05-05")], SALES_SCHEMA)
     got = {r.state: (r.cur, r.prev) for r in sale_jobs.period_totals(df, group="state").collect()}
-    assert got["ZZ"] == (0.0, 0.0) and got["OR"] == (5700.0, 1800.0)
+    assert got == {"north": (20.5, 20.0), "south": (19.5, 30.0), "west": (0.0, 0.0)}
 
 
 def test_rebalance_partition_counts(spark):

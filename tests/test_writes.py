@@ -6,7 +6,9 @@ import datetime as dt
 import os
 import tempfile
 
-from keytally.plans import ingest, lines, sql_text
+import pytest
+
+from keytally.plans import daily_merge, ingest, lines, sql_text
 from keytally.sources.tables import ACTIVITY_LINES, read_table
 from tests.compare import assert_same_rows
 
@@ -90,24 +92,49 @@ def test_second_load_of_a_day_keeps_the_first(spark):
 
 def test_upsert_equals_latest_counts(spark, small_dir):
     root = fresh("upsert")
-    table = ingest.latest_count_upsert_job(spark, small_dir, root)
+    table = daily_merge.latest_count_upsert_job(spark, small_dir, root)
     assert_same_rows(table, small_dir, sql_text("latest_count_per_user"))
     stored = spark.read.parquet(os.path.join(root, "changes")).count()
     # Another session finds the same table, and merging the same lines again adds nothing.
-    again = ingest.latest_count_upsert_job(spark.newSession(), small_dir, root)
+    again = daily_merge.latest_count_upsert_job(spark.newSession(), small_dir, root)
     assert spark.read.parquet(os.path.join(root, "changes")).count() == stored
     assert_same_rows(again, small_dir, sql_text("latest_count_per_user"))
 
 
 def test_upsert_merges_late_lines_and_writes_only_changes(spark):
     root = fresh("late")
-    ingest.upsert_latest_by_day(made_lines(spark, (5, 2, "c", "u", 1), (6, 3, "c", "w", 1)), root)
+    daily_merge.upsert_latest_by_day(made_lines(spark, (5, 2, "c", "u", 1), (6, 3, "c", "w", 1)), root)
     late = made_lines(spark, (5, 2, "c", "u", 1), (7, 2, "c", "v", 2), (4, 3, "c", "u", 9), (8, 1, "c", "w", 3))
-    table = ingest.upsert_latest_by_day(late, root)
+    table = daily_merge.upsert_latest_by_day(late, root)
     assert {(r.user_id, r.line_id, r.cnt) for r in table.collect()} == {("u", 5, 1), ("v", 7, 2), ("w", 8, 3)}
     assert spark.read.parquet(os.path.join(root, "changes")).count() == 4
 
 
+def test_a_stopped_merge_goes_on_with_the_next_day(spark, monkeypatch):
+    monkeypatch.setattr(daily_merge, "STEPS_PER_BASE", 2)
+    root = fresh("stopped")
+    df = made_lines(spark, (1, 1, "c", "u", 5), (2, 2, "c", "v", 1), (3, 2, "d", "u", 0), (6, 3, "c", "u", 2),
+                    (5, 4, "c", "u", 9), (7, 4, "c", "v", 1), (8, 5, "c", "w", 4))
+    merged = []
+
+    def stop_on_third(daily, known, real=daily_merge.changed_pairs):
+        merged.append(sorted(str(r.day) for r in daily.select("day").distinct().collect()))
+        if len(merged) == 3:
+            raise KeyboardInterrupt
+        return real(daily, known)
+
+    monkeypatch.setattr(daily_merge, "changed_pairs", stop_on_third)
+    with pytest.raises(KeyboardInterrupt):
+        daily_merge.merge_days(df, root, days_at_once=1)
+    totals = lambda: {r.city_id: (r.total, r.changed_on.day) for r in daily_merge.read_city_totals(spark, root).collect()}
+    assert totals() == {"c": (6, 1 + 1), "d": (0, 2)}
+    table = daily_merge.upsert_latest_by_day(df, root, days_at_once=1)
+    assert merged == [[f"2016-01-0{d}"] for d in (1, 2, 3, 3, 4, 5)]
+    assert {tuple(r) for r in table.collect()} == {("c", "u", 6, 2), ("c", "v", 7, 1), ("d", "u", 3, 0), ("c", "w", 8, 4)}
+    assert totals() == {"c": (7, 5), "d": (0, 2)}
+    assert daily_merge.last_step(spark, root) == (4, 3)  # old changes are folded into a base
+
+
 def test_text_folder_to_text_lines(spark, tmp_path):
     from keytally import cli
 

@@ -1,8 +1,9 @@
 """Byte-level BPE token ids of whole texts, by the ``tokenizers`` library.
 
-Byte-level BPE never merges across a single space between two visible characters, so
-a text's ids are the ids of its space-led words, one after the other.  Most words of a
-corpus repeat; each task therefore encodes a word once and looks it up afterwards.
+Byte-level BPE never merges across a single space or line break between two visible
+characters, nor from a letter or digit to a closing sign after it.  A text's ids are
+therefore the ids of the words cut there, one after the other.  Most words of a corpus
+repeat; each task encodes a word once and looks it up afterwards.
 """
 
 from __future__ import annotations
@@ -20,8 +21,15 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 KNOWN_WORDS = 600_000
 KNOWN_CHARACTERS = 16_000_000
 
-_SPACES_TOGETHER = re.compile(r"\s\s")
-_WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
+CUT = "\0"
+TEXTS_AT_ONCE = 500
+CHARACTERS_AT_ONCE = 2_000_000
+WORDS_JOINED = 64
+
+_OTHER_SPACE = re.compile(r"[^\S \n]")
+_SINGLE_SPACE = re.compile(r" (?<=\S )(?=\S)")
+_SINGLE_BREAK = re.compile(r"\n(?<=\S\n)(?=\S)")
+_CLOSING_SIGN = re.compile(r"[.,;:!?*](?<=[^\W_].)")
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -52,52 +60,74 @@ def byte_letters() -> dict[int, str]:
 BYTE_LETTERS = byte_letters()
 
 
-class WordEncoder:
-    """Encodes texts word by word and remembers a bounded number of words.
+def split_words(text: str) -> list[str]:
+    """``text`` cut where no token can reach across; the pieces joined give it back."""
+    if CUT in text:
+        return [text]
+    text = _CLOSING_SIGN.sub(CUT + r"\g<0>", text)
+    if any(pair in text for pair in ("  ", " \n", "\n ", "\n\n")) or _OTHER_SPACE.search(text):
+        text = _SINGLE_BREAK.sub("\n" + CUT, _SINGLE_SPACE.sub(CUT + " ", text))
+    else:
+        text = text.replace(" ", CUT + " ").replace("\n", "\n" + CUT)
+    return text.split(CUT)
 
-    A word is stored without its leading space.  The first word of a text has none and
-    is stored with a space before it, which no other word can start with.
-    """
+
+class WordEncoder:
+    """Encodes texts word by word and remembers a bounded number of words."""
 
     def __init__(self, path: str, known_words: int = KNOWN_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        # A space and letters are never split before the merges, which can then be applied directly.
+        # Letters after a space are never split before the merges, which can then be applied directly.
         self.merges = Tokenizer(self.tokenizer.model)
+        names = self.tokenizer.get_vocab()
+        self.starts_word = np.zeros(max(names.values()) + 1, bool)
+        self.starts_word[[i for name, i in names.items() if name[0] == BYTE_LETTERS[32]]] = True
         self.known_words = known_words
         self.known, self.characters = Words(), 0
-        self.starts, self.ids, self.uses = np.zeros(1, np.int64), np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+        self.starts, self.sizes, self.uses = (np.zeros(0, np.int64) for _ in range(3))
 
     def forget(self) -> None:
         """Keep the words that came more than once, or none if those are most of them."""
         often = np.flatnonzero(self.uses > 1)
         often = often if len(often) < self.known_words // 2 and self.characters < KNOWN_CHARACTERS else often[:0]
-        words, sizes = list(self.known), np.diff(self.starts)
-        keep = np.zeros(len(words), bool)
-        keep[often] = True
+        words = list(self.known)
         self.known = Words([words[i] for i in often])
-        self.ids = self.ids[np.repeat(keep, sizes)]
-        self.starts = np.concatenate([[0], np.cumsum(sizes[often])])
+        self.ids, self.sizes = self.ids_of(often)
+        self.starts = np.cumsum(self.sizes) - self.sizes
         self.uses, self.characters = np.zeros(len(often), np.int64), sum(map(len, self.known))
 
     def learn(self, words: list[str]) -> None:
         """Append the ids of ``words`` to those of the known ones."""
-        only_letters = list(map(str.isalpha, words))
-        plain = compress(words, only_letters)
-        rest = [w for w, plain_word in zip(words, only_letters) if not plain_word]
-        letters = [(" " + w).encode().decode("latin-1").translate(BYTE_LETTERS) for w in plain]
-        found = iter(self.merges.encode_batch_fast(letters, add_special_tokens=False))
-        found_rest = iter(self.tokenizer.encode_batch_fast(
-            [w[1:] if w[:1] == " " else " " + w for w in rest], add_special_tokens=False))
-        ids = [next(found if plain_word else found_rest).ids for plain_word in only_letters]
-        ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) + len(self.ids)
-        self.starts = np.concatenate([self.starts, ends])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
+        plain = np.fromiter((w[:1] == " " and w[1:].isalpha() for w in words), bool, len(words))
+        letters = list(compress(words, plain))
+        # No token holds a space after a letter, so many words go through the merges as one.
+        joined = ["".join(letters[n:n + WORDS_JOINED]).encode().decode("latin-1").translate(BYTE_LETTERS)
+                  for n in range(0, len(letters), WORDS_JOINED)]
+        found = [e.ids for e in self.merges.encode_batch_fast(joined, add_special_tokens=False)]
+        rest = [e.ids for e in self.tokenizer.encode_batch_fast(list(compress(words, ~plain)), add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), np.uint32)
+        firsts = np.flatnonzero(self.starts_word[ids])
+        sizes = np.zeros(len(words), np.int64)
+        sizes[plain] = np.diff(firsts, append=len(ids))
+        sizes[~plain] = list(map(len, rest))
+        starts = np.zeros(len(words), np.int64)
+        starts[plain] = len(self.ids) + firsts
+        starts[~plain] = len(self.ids) + len(ids) + np.cumsum(sizes[~plain]) - sizes[~plain]
+        self.ids = np.concatenate([self.ids, ids, np.fromiter(chain.from_iterable(rest), np.uint32)])
+        self.starts, self.sizes = np.concatenate([self.starts, starts]), np.concatenate([self.sizes, sizes])
         self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
         self.characters += sum(map(len, words))
 
+    def ids_of(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the known words with numbers ``at``, one after the other, and how many each has."""
+        sizes = self.sizes[at]
+        done = np.cumsum(sizes) - sizes
+        return self.ids[np.repeat(self.starts[at] - done, sizes) + np.arange(sizes.sum())], sizes
+
     def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` one after the other, and the number of ids of each text."""
         if len(self.known) > self.known_words or self.characters > KNOWN_CHARACTERS:
@@ -106,18 +136,15 @@ class WordEncoder:
         ends = []
         for text in texts:
             if text:
-                split = _WORD_GAP.split(text) if _SPACES_TOGETHER.search(text) else text.split(" ")
-                split[0] = " " + split[0]
-                words += split
+                words += split_words(text)
             ends.append(len(words))
         at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         if self.known.new:
             self.learn(self.known.new)
             self.known.new = []
         self.uses += np.bincount(at, minlength=len(self.uses))
-        sizes = self.starts[at + 1] - self.starts[at]
+        ids, sizes = self.ids_of(at)
         done = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(self.starts[at] - done[:-1], sizes) + np.arange(done[-1])]
         return ids, np.diff(done[ends], prepend=0)
 
 
@@ -127,17 +154,30 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def encode_runs(path: str, texts: Sequence[str | None], end_id: int, at_once: int = 500
-                ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def runs(texts: Sequence[str | None], most_texts: int = TEXTS_AT_ONCE,
+         most_characters: int = CHARACTERS_AT_ONCE) -> Iterator[slice]:
+    """Slices of ``texts`` within both limits, but for a single text that is longer."""
+    first, characters = 0, 0
+    for n, text in enumerate(texts):
+        size = len(text or "")
+        if n > first and (n - first == most_texts or characters + size > most_characters):
+            yield slice(first, n)
+            first, characters = n, 0
+        characters += size
+    if len(texts):
+        yield slice(first, len(texts))
+
+
+def encode_runs(path: str, texts: Sequence[str | None], end_id: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first, ids, sizes) for runs of texts: all ids, with ``end_id`` after each text, and how many each has."""
     encoder = word_encoder(path)
-    for first in range(0, len(texts), at_once):
+    for run in runs(texts):
         gc.disable()  # a collection would walk through all known words, and nothing here is cyclic
         try:
-            ids, sizes = encoder.encode(texts[first:first + at_once])
+            ids, sizes = encoder.encode(texts[run])
         finally:
             gc.enable()
-        yield first, np.insert(ids, np.cumsum(sizes), end_id).astype("<u4"), sizes + 1
+        yield run.start, np.insert(ids, np.cumsum(sizes), end_id).astype("<u4"), sizes + 1
 
 
 def encode_with_end(path: str, texts: Sequence[str | None], end_id: int) -> Iterator[tuple[int, np.ndarray]]:

@@ -200,18 +200,20 @@ def total_counts(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return rows["id"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
 
 
-def in_parts(rows: DataFrame, parts: int) -> DataFrame:
-    """``rows`` with ``part``, which rises with doc_id; parts hold about equally many rows.
+def part_bounds(rows: DataFrame, parts: int) -> np.ndarray:
+    """Rising doc_ids that cut ``rows`` into about equally large parts."""
+    shares = [i / parts for i in range(parts)]
+    return np.array(rows.agg(F.percentile_approx("doc_id", shares, 100_000)).first()[0] or [], np.int64)
+
 
-    An id that repeats so often that it fills several parts is spread over all of them.
+def part_of(bounds: np.ndarray, ids: np.ndarray, first_row: int) -> np.ndarray:
+    """The part of each doc_id, rising with it.
+
+    An id that repeats so often that it fills several parts is spread over all of them by row number.
     """
-    shares = [i / parts for i in range(parts)]
-    bounds = F.array(*map(F.lit, rows.agg(F.percentile_approx("doc_id", shares, 100_000)).first()[0] or []))
-    bounds = bounds.cast("array<long>")
-    below = F.size(F.filter(bounds, lambda b: b < F.col("doc_id")))
-    equal = F.size(F.filter(bounds, lambda b: b == F.col("doc_id")))
-    spread = F.when(equal > 0, 1 + F.pmod(F.monotonically_increasing_id(), equal)).otherwise(0)
-    return rows.withColumn("part", (below + spread).cast("int"))
+    below, upto = np.searchsorted(bounds, ids, "left"), np.searchsorted(bounds, ids, "right")
+    row = first_row + np.arange(len(ids))
+    return below + np.where(upto > below, 1 + row % np.maximum(upto - below, 1), 0)
 
 
 def store_tokens(docs: DataFrame, end_id: int = END_OF_DOCUMENT, vocabulary: str | None = None
@@ -226,21 +228,28 @@ def store_tokens(docs: DataFrame, end_id: int = END_OF_DOCUMENT, vocabulary: str
     ids, counts = total_counts(encoded)
     code = HuffmanCode.from_counts(ids, counts)
     parts = 1 + int(counts.sum()) // IDS_IN_PART
+    rows = encoded.where("ids IS NOT NULL").select("doc_id", "ids")
+    bounds = part_bounds(rows, parts)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, lengths = code.words()
+        done = 0
         for batch in batches:
             ids, sizes = column_ids(batch.column("ids"))
             ends = np.cumsum(sizes)
+            lowest = np.iinfo(np.int64).min
+            doc_ids = batch.column("doc_id").fill_null(lowest).to_numpy()
+            part = part_of(bounds, doc_ids, done).astype(np.int32)
+            done += len(sizes)
             for some in slices(sizes):
                 own = ids[ends[some.start] - sizes[some.start]:ends[some.stop - 1]]
                 payloads, marks = encode_blocks(words, lengths, own, sizes[some])
-                kept = [batch.column(name).slice(some.start, len(payloads)) for name in ("part", "doc_id")]
                 yield pa.RecordBatch.from_arrays(
-                    [*kept, pa.array(sizes[some]), pa.array(payloads, pa.binary()), pa.array(marks, pa.binary())],
+                    [pa.array(part[some]), batch.column("doc_id").slice(some.start, len(payloads)),
+                     pa.array(sizes[some]), pa.array(payloads, pa.binary()), pa.array(marks, pa.binary())],
                     ["part", "doc_id", "n_tokens", "payload", "marks"])
 
-    packed = in_parts(encoded.where("ids IS NOT NULL").select("doc_id", "ids"), parts).mapInArrow(
+    packed = rows.mapInArrow(
         pack, "part int, doc_id long, n_tokens long, payload binary, marks binary")
     # Parts are known before packing: a range partitioning would pack everything twice to find its bounds.
     ordered = packed.repartitionById(parts + 1, "part").sortWithinPartitions("part", "doc_id")

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from keytally.llm.packing import pack_documents
-from keytally.llm.token_ids import WordEncoder, tokenizer_path
-from keytally.llm.token_store import HuffmanCode, in_parts, read_tokens, store_tokens
+from keytally.llm.token_ids import WordEncoder, runs, tokenizer_path
+from keytally.llm.token_store import HuffmanCode, part_bounds, part_of, read_tokens, store_tokens
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +32,8 @@ def as_ids(data):
 
 def test_words_give_the_ids_of_the_whole_text(tokenizer):
     rng = random.Random(3)
-    signs = ["a", "The", " ", "  ", "\n", "\t", "'s", "9", "é", "😀", " ", ".", "<|endoftext|>", "\x1c"]
+    signs = ["a", "The", " ", "  ", "\n", "\t", "'s", "9", "é", "😀", " ", ".", "<|endoftext|>", "\x1c",
+             ",", "!", "*", ")", "\"", "_", "½", "中", "\0", "\r\n", "-", "Next"]
     texts = ["".join(rng.choices(signs, k=rng.randint(0, 30))) for _ in range(500)]
     encoder = WordEncoder(tokenizer_path(), known_words=50)
     for first in range(0, 500, 100):
@@ -70,11 +71,18 @@ def test_store_round_trip(tokenizer, odd_docs):
 def test_parts_rise_with_ids_and_share_a_common_one(spark):
     rows = spark.range(600, numPartitions=3).selectExpr("IF(id % 3 = 0, 250, id) AS doc_id").union(
         spark.sql("SELECT CAST(NULL AS BIGINT)"))
-    parts = in_parts(rows, 10).groupBy("part").agg(
-        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).orderBy("part").collect()
-    assert parts[0].low is None and parts[0].n == 1
-    assert all(a.high <= b.low for a, b in zip(parts[1:], parts[2:]))
-    assert sum(r.n for r in parts) == 601 and max(r.n for r in parts) < 130
+    ids = np.array([np.iinfo(np.int64).min if r[0] is None else r[0] for r in rows.collect()])
+    parts = part_of(part_bounds(rows, 10), ids, first_row=0)
+    held = [ids[parts == n] for n in range(11)]
+    assert len(held[0]) == 1 and parts.max() <= 10
+    assert all(a.max() <= b.min() for a, b in zip(held, held[1:]) if len(a) and len(b))
+    assert max(map(len, held)) < 130
+
+
+def test_runs_bound_texts_and_characters():
+    texts = ["a" * 5, None, "b" * 20, "c", "d"]
+    assert [(r.start, r.stop) for r in runs(texts, most_texts=2, most_characters=10)] == [(0, 2), (2, 3), (3, 5)]
+    assert list(runs([])) == []
 
 
 def test_empty_tables(make_docs):

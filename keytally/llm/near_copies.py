@@ -157,13 +157,15 @@ def near_copy_groups(docs: DataFrame, most: int = MOST_BITS) -> DataFrame:
 def keep_first_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near copies: the one with the smallest doc_id.
 
-    Repeated rows of that document are reduced to one.  Rows without a doc_id stay.
+    Repeated rows of that document are reduced to one; rows with its doc_id but another text
+    stay, and so do rows without a doc_id.
     """
-    kept = stage(near_copy_groups(docs).where("doc_id = component_id")
-                 .groupBy("doc_id").agg(F.count("*").alias("rows")), "kept-copies")
-    once = docs.join(kept.where("rows = 1"), "doc_id", "left_semi")
-    repeated = docs.join(kept.where("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(repeated).unionByName(docs.where("doc_id IS NULL")).select(docs.columns)
+    kept = near_copy_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
+    # Always a merge join: whole texts then move once, whatever the number of kept documents.
+    first = docs.join(stage(kept, "kept-copies").hint("merge"), "doc_id", "left_semi")
+    text_hash = max(docs.columns, key=len) + "_hash"  # a name that no column has
+    by_text = first.withColumn(text_hash, F.xxhash64("text")).dropDuplicates(["doc_id", text_hash]).drop(text_hash)
+    return by_text.unionByName(docs.where("doc_id IS NULL")).select(docs.columns)
 
 
 def near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,6 +103,17 @@ def test_national_phones_do_not_count_as_wrong(make_docs):
     assert {r.doc_id: r.text for r in found.collect()} == {1: "ring [phone] today", 2: "on 2016-04-11 there", 3: "ring [phone] today"}
 
 
+def test_ordinary_numbers_are_left_alone(make_docs):
+    # Numbers made up for the test.
+    rng = random.Random(16)
+    docs = make_docs(*[(i, f"call +1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)} now") for i in range(400)])
+    model = fit_numbers(docs)
+    ordinary = ["978-3-16-148410", "order 1234 5678 left", "in 1914 1918 1939 and 1945", "1200-1500 2300", "pages 112-118 204-209",
+                " ".join(str(rng.randint(1, 99999)) for _ in range(200))]
+    rows = with_personal_data(make_docs(*enumerate([*ordinary, "ring 1 (743) 555-3824"])), model)
+    assert [r.doc_id for r in rows.where(F.size("added") > 0).collect()] == [len(ordinary)]
+
+
 def test_rare_phones_are_learned(make_docs):
     # Numbers made up for the test; one text of 75 holds one.
     docs = make_docs(*[(i, f"text {i} from +1 ({200 + i // 10}) 555-{1000 + i} now" if i % 75 == 0 else f"text {i}") for i in range(3000)])

@@ -1,9 +1,11 @@
 """Find documents that hold text of a benchmark, even in another order.
 
 Every run of five words that a document shares with a benchmark item is a seed, found by a
-rolling hash.  Seeds are grown to whole matches, and the longest match that overlaps no
-earlier one is marked again and again (greedy string tiling).  A document leaks an item if
-the marked tiles cover enough of the item's words, wherever in the document they stand.
+rolling hash.  Items whose seeds can't cover enough of their words are passed over.  For the
+others, seeds are grown to whole matches, and the longest match that overlaps no earlier one
+is marked again and again (greedy string tiling).  A document leaks an item if the marked
+tiles cover enough of the item's words, wherever in the document they stand.  An item of
+fewer than five words is one seed: it is leaked where it stands as a whole.
 """
 
 from __future__ import annotations
@@ -30,7 +32,14 @@ BLOCK_CHARACTERS = 20_000_000
 WORDS_AT_ONCE = 1_000_000
 HASH_BASE = 0x9E3779B97F4A7C15
 
-_WORD = re.compile(r"[^\W_]+")
+#: A character of a script that puts no spaces between words (Thai to Khmer, kana, Chinese)
+#: is a word by itself; elsewhere a word is a run of letters and digits.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(f"[{_UNSPACED}]|[^\\W_{_UNSPACED}]+")
+
+
+def words_of(text: str | None) -> list[str]:
+    return _WORD.findall(text.lower()) if text else []
 
 
 def rolling_hashes(ids: np.ndarray, size: int = SEED_WORDS) -> np.ndarray:
@@ -44,72 +53,97 @@ def rolling_hashes(ids: np.ndarray, size: int = SEED_WORDS) -> np.ndarray:
     return np.where(known, total, np.uint64(0))
 
 
+def spans(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """All whole numbers of the ranges ``low`` to ``high`` (exclusive), one range after the other."""
+    counts = high - low
+    return np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+class Seeds:
+    """Benchmark items in one line of words, and where each run of ``size`` words stands in it."""
+
+    def __init__(self, size: int, items: Sequence[tuple[int | None, list[int]]]):
+        self.size = size
+        self.item_ids = [item_id for item_id, _ in items]
+        # An unknown word ends every item, so that no run spans two.
+        self.line = np.array([i for _, ids in items for i in (*ids, 0)], np.int64)
+        self.starts = np.cumsum([0, *(len(ids) + 1 for _, ids in items)])
+        self.hashes = rolling_hashes(self.line, size)
+        self.places = np.argsort(self.hashes, kind="stable")
+        self.places = self.places[self.hashes[self.places] > 0]
+        self.sorted = self.hashes[self.places]
+
+    def within_reach(self, found: np.ndarray, covered: float) -> Iterator[tuple[int, np.ndarray]]:
+        """(item, places of its seeds) for items that seeds with the hashes ``found`` may cover."""
+        at = np.sort(self.places[spans(*(np.searchsorted(self.sorted, found, side) for side in ("left", "right")))])
+        item = np.searchsorted(self.starts, at, "right") - 1
+        first = np.flatnonzero(np.diff(item, prepend=-1))
+        words = np.add.reduceat(np.diff(at, append=at[-1] + self.size).clip(max=self.size), first)
+        lengths = np.diff(self.starts)[item[first]] - 1
+        last = np.append(first[1:], len(at))
+        for n in np.flatnonzero(words / lengths >= covered):
+            yield item[first[n]], at[first[n]:last[n]]
+
+    def leaks(self, line: np.ndarray, starts: np.ndarray, covered: float) -> Iterator[tuple[int, dict]]:
+        """(text, leaked item) for texts that stand in one line of words, beginning at ``starts``."""
+        hashes = rolling_hashes(line, self.size)
+        at = np.flatnonzero(hashes)
+        near = np.searchsorted(self.sorted, hashes[at])
+        at = at[self.sorted[near.clip(max=len(self.sorted) - 1)] == hashes[at]]
+        owner = np.searchsorted(starts, at, "right") - 1
+        for part in np.split(at, np.flatnonzero(np.diff(owner)) + 1) if len(at) else ():
+            text = int(np.searchsorted(starts, part[0], "right")) - 1
+            words = line[starts[text]:starts[text + 1] - 1]
+            part = part[np.argsort(hashes[part], kind="stable")]
+            own = hashes[part]
+            for item, seeds in self.within_reach(np.unique(own), covered):
+                low, high = (np.searchsorted(own, self.hashes[seeds], side) for side in ("left", "right"))
+                item_words = self.line[self.starts[item]:self.starts[item + 1] - 1]
+                tiles = tile(words, item_words, part[spans(low, high)] - starts[text],
+                             np.repeat(seeds - self.starts[item], high - low), self.size)
+                share = sum(size for _, _, size in tiles) / len(item_words)
+                if share >= covered:
+                    yield text, {"item_id": self.item_ids[item], "covered": share, "tiles": len(tiles)}
+
+
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """Words, items and seeds of one block of a benchmark."""
+    """Words and seeds of one block of a benchmark; short items have shorter seeds."""
 
     words: dict[str, int]
-    items: list[tuple[int | None, np.ndarray]]
-    seeds: np.ndarray
-    seed_items: np.ndarray
-    seed_places: np.ndarray
+    seeds: list[Seeds]
 
     @staticmethod
     def of(rows: Sequence[tuple[int | None, str]]) -> BenchmarkIndex:
         words: dict[str, int] = {}
-        items, seeds, owners, places = [], [], [], []
+        by_size: dict[int, list] = {}
         for item_id, text in rows:
-            ids = np.array([words.setdefault(w, len(words) + 1) for w in _WORD.findall(text.lower())], np.int64)
-            hashes = rolling_hashes(ids)
-            seeds.append(hashes)
-            owners.append(np.full(len(hashes), len(items)))
-            places.append(np.arange(len(hashes)))
-            items.append((item_id, ids))
-        all_seeds = np.concatenate([np.zeros(0, np.uint64), *seeds])
-        order = np.argsort(all_seeds, kind="stable")
-        join = lambda parts: np.concatenate([np.zeros(0, np.int64), *parts])[order]
-        return BenchmarkIndex(words, items, all_seeds[order], join(owners), join(places))
+            ids = [words.setdefault(w, len(words) + 1) for w in words_of(text)]
+            if ids:
+                by_size.setdefault(min(len(ids), SEED_WORDS), []).append((item_id, ids))
+        return BenchmarkIndex(words, [Seeds(size, items) for size, items in by_size.items()])
 
     def leaks(self, texts: Sequence[str | None], covered: float) -> Iterator[list[dict]]:
         """For each text, the items that it covers."""
-        ids, sizes = [], []
+        ids, size = [], 0
         for text in texts:
-            found = _WORD.findall(text.lower()) if text else []
-            ids.append(np.fromiter(map(self.words.get, found, repeat(0)), np.int64, len(found)))
-            sizes.append(len(found))
-            if sum(sizes) >= WORDS_AT_ONCE:
+            found = words_of(text)
+            # An unknown word ends every text, so that no run spans two.
+            ids.append(np.fromiter(map(self.words.get, [*found, None], repeat(0)), np.int64, len(found) + 1))
+            size += len(found)
+            if size >= WORDS_AT_ONCE:
                 yield from self._leaks(ids, covered)
-                ids, sizes = [], []
+                ids, size = [], 0
         if ids:
             yield from self._leaks(ids, covered)
 
-    def _leaks(self, texts: list[np.ndarray], covered: float) -> Iterator[list[dict]]:
-        gap = np.zeros(1, np.int64)  # an unknown word, so that no run spans two texts
-        line = np.concatenate([part for t in texts for part in (t, gap)])
-        starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
-        hashes = rolling_hashes(line)
-        at = np.flatnonzero(hashes)
-        low, high = (np.searchsorted(self.seeds, hashes[at], side) for side in ("left", "right"))
-        at, low, high = (x[high > low] for x in (at, low, high))
-        owner = np.searchsorted(starts, at, "right") - 1
-        bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
-        for n, text in enumerate(texts):
-            some = slice(bounds[n], bounds[n + 1])
-            if some.start == some.stop:
-                yield []
-                continue
-            counts = high[some] - low[some]
-            seed = np.repeat(low[some] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-            place = np.repeat(at[some] - starts[n], counts)
-            found = []
-            for item in np.unique(self.seed_items[seed]):
-                own = self.seed_items[seed] == item
-                item_id, words = self.items[item]
-                tiles = tile(text, words, place[own], self.seed_places[seed[own]])
-                share = sum(size for _, _, size in tiles) / len(words)
-                if share >= covered:
-                    found.append({"item_id": item_id, "covered": share, "tiles": len(tiles)})
-            yield found
+    def _leaks(self, texts: list[np.ndarray], covered: float) -> list[list[dict]]:
+        line, starts = np.concatenate(texts), np.cumsum([0, *map(len, texts)])
+        found: list[list[dict]] = [[] for _ in texts]
+        for seeds in self.seeds:
+            for text, leak in seeds.leaks(line, starts, covered):
+                found[text].append(leak)
+        return found
 
 
 def tile(text: np.ndarray, item: np.ndarray, places: np.ndarray, item_places: np.ndarray,
@@ -169,8 +203,9 @@ def leak_columns(benchmark: DataFrame, covered: float = COVERED) -> Iterator[Col
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED) -> DataFrame:
     """doc_id, item_id, covered (share of the item's words) and tiles for each leaked item.
 
-    Words are runs of letters and digits in any case.  Null and empty texts leak nothing, items
-    under five words can't be leaked, and repeated rows on either side give repeated results.
+    Words are runs of letters and digits in any case, or single characters of scripts without
+    spaces.  An item under five words is leaked by texts that hold it whole.  Null and empty
+    texts leak nothing, and repeated rows on either side give repeated results.
     Either table may be empty; other columns are ignored.
     """
     found = None

@@ -6,7 +6,8 @@ import random
 
 import numpy as np
 
-from keytally.llm.benchmark_leaks import benchmark_leaks, tile, without_leaks
+from keytally.llm import benchmark_leaks as benchmark_leaks_module
+from keytally.llm.benchmark_leaks import BenchmarkIndex, benchmark_leaks, tile, without_leaks
 from keytally.llm.quality import isotonic, score_quality, statistics_of
 from keytally.llm.top_products import search, top_inner_products
 
@@ -26,7 +27,7 @@ def longest_tiles(a, b, least):
                 best = max(best, (n, -i, -j))
         n, i, j = best[0], -best[1], -best[2]
         if n < least:
-            return sorted(t[2] for t in tiles)
+            return tiles
         tiles.append((i, j, n))
         free_a[i:i + n] = free_b[j:j + n] = [False] * n
 
@@ -39,9 +40,36 @@ def test_tiles_match_brute_force():
         if not seeds:
             continue
         tiles = tile(np.array(a), np.array(b), *np.array(seeds).T, least=2)
-        assert all(a[i:i + n] == b[j:j + n] for i, j, n in tiles)
-        assert max(n for _, _, n in tiles) == max(longest_tiles(a, b, 2))
-        assert len({i + x for i, _, n in tiles for x in range(n)}) == sum(n for _, _, n in tiles)
+        assert tiles == longest_tiles(a, b, 2)
+
+
+def test_leaks_match_brute_force():
+    rng = random.Random(11)
+    text = lambda n: [rng.choice("abc") for _ in range(n)]
+    items = [(i, text(rng.randint(1, 24))) for i in range(60)]
+    texts = [text(rng.randint(0, 60)) for _ in range(60)]
+    found = list(BenchmarkIndex.of([(i, " ".join(t)) for i, t in items]).leaks([" ".join(t) for t in texts], 0.5))
+    for words, leaks in zip(texts, found, strict=True):
+        tiles = {i: longest_tiles(words, item, min(5, len(item))) for i, item in items}
+        shares = {i: (sum(t[2] for t in tiles[i]) / len(item), len(tiles[i])) for i, item in items}
+        assert {x["item_id"]: (x["covered"], x["tiles"]) for x in leaks} == {
+            i: s for i, s in shares.items() if s[0] >= 0.5}
+
+
+def test_items_that_share_an_instruction_are_not_tiled(monkeypatch):
+    shared = "read the passage below and choose the best answer"
+    own = lambda i: " ".join(f"w{i}x{n}" for n in range(12))
+    index = BenchmarkIndex.of([(i, f"{shared} {own(i)}") for i in range(3000)])
+    tiled = []
+    monkeypatch.setattr(benchmark_leaks_module, "tile", lambda *args: tiled.append(args) or tile(*args))
+    assert [[x["item_id"] for x in leaks] for leaks in index.leaks([shared, f"{shared} {own(7)}"], 0.5)] == [[], [7]]
+    assert len(tiled) == 1
+
+
+def test_short_items_and_scripts_without_spaces():
+    index = BenchmarkIndex.of([(1, "Seven wise owls"), (2, "春の海ひねもすのたりのたりかな"), (3, " ?! "), (4, "ยามเช้า")])
+    texts = ["so seven wise OWLS sat", "seven owls, wise", "句:春の海ひねもすのたりのたり。", "春の夜", None, "ทุกยามเช้าตรู่"]
+    assert [[x["item_id"] for x in leaks] for leaks in index.leaks(texts, 0.5)] == [[1], [], [2], [], [], [4]]
 
 
 def test_leaks_in_any_order(spark, make_docs, odd_docs):

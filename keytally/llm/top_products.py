@@ -5,11 +5,16 @@ their first coordinates carry most of their length (by the singular vectors of t
 table); the product over those coordinates plus the product of what is left of both lengths
 bounds the full product (Cauchy-Schwarz).  Only pairs whose bound reaches a query's k-th best
 score so far are computed in full, in whole numbers.
+
+The longest vectors of all give every query a first floor.  Divided by the query's length it is
+the least length that a better candidate can have, so queries of like needs go into one block,
+and a block is sent only to those chunks of candidates that are long enough.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -25,7 +30,7 @@ LONGEST_FIRST = 1024
 CANDIDATES_AT_ONCE = 1024
 PAIRS_AT_ONCE = 200_000
 LEADING_SHARE = 4
-RESULT = "query_id long, vec_id long, score long"
+RESULT = "query_id long, query_row long, copies long, vec_id long, score long"
 
 
 def as_matrix(vectors: pd.Series, width: int) -> np.ndarray:
@@ -36,6 +41,22 @@ def as_matrix(vectors: pd.Series, width: int) -> np.ndarray:
     return out
 
 
+@dataclass(frozen=True)
+class Vectors:
+    """Vectors with their ids; ``rows`` tells apart rows that share an id."""
+
+    ids: np.ndarray
+    rows: np.ndarray
+    values: np.ndarray
+
+    @staticmethod
+    def of(table: pd.DataFrame, width: int) -> Vectors:
+        return Vectors(table["vec_id"].to_numpy(), table["row"].to_numpy(), as_matrix(table["vector"], width))
+
+    def __getitem__(self, some: np.ndarray) -> Vectors:
+        return Vectors(self.ids[some], self.rows[some], self.values[some])
+
+
 class Best:
     """The k best (score, vec_id) of each query so far; ties go to the smaller vec_id."""
 
@@ -53,11 +74,10 @@ class Best:
         self.floor[last[:, 0]] = np.maximum(self.floor[last[:, 0]], last[:, 1])
 
 
-def search(query_ids: np.ndarray, queries: np.ndarray, floor: np.ndarray, ids: np.ndarray,
-           vectors: np.ndarray, turn: np.ndarray, k: int) -> Best:
-    """The best of ``vectors`` for each query that reach its ``floor``, a score known to be reached."""
-    order = np.argsort(-np.linalg.norm(vectors, axis=1), kind="stable")
-    ids, vectors = ids[order], vectors[order]
+def search(asked: Vectors, floor: np.ndarray, candidates: Vectors, turn: np.ndarray, k: int) -> Best:
+    """The best ``candidates`` for each query that reach its ``floor``, a score known to be reached."""
+    candidates = candidates[np.argsort(-np.linalg.norm(candidates.values, axis=1), kind="stable")]
+    ids, vectors, queries = candidates.ids, candidates.values, asked.values
     lead = max(1, turn.shape[1] // LEADING_SHARE)
     turned, turned_queries = vectors @ turn, queries @ turn
     rest, query_rest = (np.linalg.norm(t[:, lead:], axis=1) for t in (turned, turned_queries))
@@ -73,7 +93,7 @@ def search(query_ids: np.ndarray, queries: np.ndarray, floor: np.ndarray, ids: n
                  + np.outer(query_rest[open_queries], rest[some]))
         a, b = np.nonzero(bound >= (best.floor - slack)[open_queries, None])
         a, b = open_queries[a], b + first
-        other = query_ids[a] != ids[b]
+        other = (asked.ids[a] != ids[b]) | (asked.rows[a] != candidates.rows[b])
         a, b = a[other], b[other]
         for part in range(0, len(a), PAIRS_AT_ONCE):
             x, y = a[part:part + PAIRS_AT_ONCE], b[part:part + PAIRS_AT_ONCE]
@@ -99,59 +119,90 @@ def singular_vectors(vectors: DataFrame, width: int) -> np.ndarray:
     return np.linalg.eigh(total)[1][:, ::-1]
 
 
+def least_lengths(queries: np.ndarray, floor: np.ndarray) -> np.ndarray:
+    """The length below which no vector's product with a query reaches the query's ``floor``."""
+    lengths = np.linalg.norm(queries, axis=1)
+    needed = np.divide(floor, lengths, out=np.full(len(floor), -np.inf), where=lengths > 0)
+    return needed - 1e-6 * (1 + np.where(np.isfinite(needed), np.abs(needed), 0))  # far above rounding
+
+
+def matched_cells(asked: DataFrame, chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Copies of both tables by (block, chunk), for the pairs in which some product may reach a floor.
+
+    Blocks are numbered by rising ``needed`` length and chunks by falling ``length``, so that
+    each block meets the first few chunks and each chunk the first few blocks.
+    """
+    spark = asked.sparkSession
+    # One row for each block of queries and each chunk of vectors.
+    needs = asked.groupBy("block").agg(F.min("needed").alias("least")).orderBy("block").toPandas()
+    longest = chunks.groupBy("chunk").agg(F.max("length").alias("most")).orderBy("chunk").toPandas()
+    met_chunks = np.searchsorted(-longest["most"].to_numpy(), -needs["least"].to_numpy(), "right")
+    met_blocks = np.searchsorted(needs["least"].to_numpy(), longest["most"].to_numpy(), "right")
+
+    def copied(df: DataFrame, key: str, keys: pd.Series, other: str, others: pd.Series, met: np.ndarray) -> DataFrame:
+        rows = [(int(one), others[:n].tolist()) for one, n in zip(keys, met)]
+        return (df.join(F.broadcast(spark.createDataFrame(rows, f"{key} int, met array<int>")), key)
+                .withColumn(other, F.explode("met")).drop("met"))
+
+    return (copied(asked, "block", needs["block"], "chunk", longest["chunk"], met_chunks),
+            copied(chunks, "chunk", longest["chunk"], "block", needs["block"], met_blocks))
+
+
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of the ``k`` best of ``vectors`` for each query.
 
-    Both tables have vec_id and ``vector``, an array of whole numbers.  A query never finds
-    its own vec_id.  Rows with a null id, a null vector or a null component take no part; of
-    rows that share an id, the one with the smallest vector does.  Shorter vectors count as
-    ending in zeros.  Fewer than ``k`` candidates are all returned.
+    Both tables have vec_id and ``vector``, an array of whole numbers.  Every row counts, also
+    where rows share an id: each query row has its own result, and a query doesn't find itself,
+    which is one row with its vec_id and vector.  Rows with a null id, a null vector or a null
+    component take no part.  Shorter vectors count as ending in zeros.  Fewer than ``k``
+    candidates are all returned.
     """
 
     def usable(df: DataFrame) -> DataFrame:
         vector = F.col("vector").cast("array<long>")
         return (df.select(F.col("vec_id").cast("long"), vector.alias("vector"))
                 .where("vec_id IS NOT NULL AND vector IS NOT NULL AND NOT exists(vector, x -> x IS NULL)")
-                .groupBy("vec_id").agg(F.min("vector").alias("vector")))
-
-    length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    chunks = stage(usable(vectors).withColumn("length", length)
-                   .repartitionByRange(F.desc("length"), "vec_id")
+                .groupBy("vec_id", "vector").agg(F.count("*").alias("copies")))
+
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    # A query's result can't hold more than k equal rows, beside itself.
+    copy = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(k + 1)).cast("int")))
+    chunks = stage(usable(vectors).select("vec_id", "vector", copy.alias("copy"), length.alias("length"))
+                   .withColumn("row", F.xxhash64("vector", "copy")).drop("copy")
+                   .repartitionByRange(F.desc("length"), "vec_id", "row")
                    .withColumn("chunk", F.spark_partition_id()), "vectors")
-    asked = stage(usable(queries), "query-vectors")
-    width, last_chunk = chunks.agg(F.max(F.size("vector")), F.max("chunk")).first()
+    asked = stage(usable(queries).withColumn("row", F.xxhash64("vector", F.lit(1))), "query-vectors")
+    width = chunks.agg(F.max(F.size("vector"))).first()[0]
     query_width, count = asked.agg(F.max(F.size("vector")), F.count("*")).first()
     width = max(width or 1, query_width or 1)
     turn = singular_vectors(chunks, width)
-    longest = chunks.orderBy(F.desc("length"), "vec_id").limit(LONGEST_FIRST).select("vec_id", "vector").toPandas()
-    long_ids, long_vectors = longest["vec_id"].to_numpy(), as_matrix(longest["vector"], width)
-    nothing = float(-np.inf)
+    longest = Vectors.of(chunks.orderBy(F.desc("length"), "vec_id", "row").limit(LONGEST_FIRST)
+                         .select("vec_id", "row", "vector").toPandas(), width)
 
     def with_floor(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            own = as_matrix(batch["vector"], width)
-            best = search(batch["vec_id"].to_numpy(), own, np.full(len(own), nothing), long_ids, long_vectors, turn, k)
-            yield batch.assign(floor=best.floor)
+            own = Vectors.of(batch, width)
+            floor = search(own, np.full(len(batch), -np.inf), longest, turn, k).floor
+            yield batch.assign(floor=floor, needed=least_lengths(own.values, floor))
 
-    blocks = 1 + count // QUERIES_IN_BLOCK
-    asked = asked.mapInPandas(with_floor, "vec_id long, vector array<long>, floor double").withColumn(
-        "block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-    # Every block of queries meets every chunk of candidates once.
-    asked = asked.select("*", F.explode(F.sequence(F.lit(0), F.lit(last_chunk or 0))).alias("chunk"))
-    candidates = chunks.select("*", F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")).alias("block"))
+    asked = stage(asked.mapInPandas(with_floor, "vec_id long, vector array<long>, copies long, row long, "
+                                                "floor double, needed double")
+                  .repartitionByRange(1 + count // QUERIES_IN_BLOCK, "needed", "vec_id", "row")
+                  .withColumn("block", F.spark_partition_id()), "query-floors")
+    asked, candidates = matched_cells(asked, chunks)
 
     def cell(some_queries: pd.DataFrame, some_vectors: pd.DataFrame) -> pd.DataFrame:
-        if not len(some_queries) or not len(some_vectors):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        ids = some_queries["vec_id"].to_numpy()
-        rows = search(ids, as_matrix(some_queries["vector"], width), some_queries["floor"].to_numpy(),
-                      some_vectors["vec_id"].to_numpy(), as_matrix(some_vectors["vector"], width), turn, k).rows
-        return pd.DataFrame({"query_id": ids[rows[:, 0]], "vec_id": rows[:, 2], "score": rows[:, 1]})
+        rows = search(Vectors.of(some_queries, width), some_queries["floor"].to_numpy(),
+                      Vectors.of(some_vectors, width), turn, k).rows
+        own = some_queries.iloc[rows[:, 0]]
+        return pd.DataFrame({"query_id": own["vec_id"].array, "query_row": own["row"].array,
+                             "copies": own["copies"].array, "vec_id": rows[:, 2], "score": rows[:, 1]})
 
     found = (asked.groupBy("block", "chunk").cogroup(candidates.groupBy("block", "chunk"))
              .applyInPandas(cell, RESULT))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id", "query_row").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
             .select("query_id", "rank", "vec_id", "score"))
 
 

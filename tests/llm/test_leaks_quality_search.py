@@ -9,7 +9,7 @@ import numpy as np
 from keytally.llm import benchmark_leaks as benchmark_leaks_module
 from keytally.llm.benchmark_leaks import BenchmarkIndex, benchmark_leaks, tile, without_leaks
 from keytally.llm.quality import isotonic, score_quality, statistics_of
-from keytally.llm.top_products import search, top_inner_products
+from keytally.llm.top_products import Vectors, least_lengths, matched_cells, search, top_inner_products
 
 ITEM = "the quick brown fox jumps over the lazy dog while seven wise owls watch from above"
 
@@ -110,28 +110,41 @@ def test_isotonic_pools_violators():
 
 def best_by_hand(rows, k):
     out = []
-    for q, x in rows.items():
+    for n, (q, x) in enumerate(rows):
         if q % 5 == 0:
-            scores = sorted((-sum(a * b for a, b in zip(x, y)), v) for v, y in rows.items() if v != q)[:k]
+            scores = sorted((-sum(a * b for a, b in zip(x, y)), v) for m, (v, y) in enumerate(rows) if m != n)[:k]
             out += [(q, n + 1, v, -s) for n, (s, v) in enumerate(scores)]
     return sorted(out)
 
 
 def test_search_is_exact(spark):
     rng = random.Random(10)
-    rows = {i: [rng.randint(-9, 9) * rng.choice([1, 1, 20]) for _ in range(8)] for i in range(400)}
-    rows |= {i: [30, 0, 0, 0, 0, 0, 0, 0] for i in range(400, 480)}
-    odd = [(None, [1]), (1000, None), (1005, [1, None]), (0, rows[0])]
-    df = spark.createDataFrame([*rows.items(), *odd], "vec_id long, vector array<long>").repartition(5)
+    rows = [(i, [rng.randint(-9, 9) * rng.choice([1, 1, 20]) for _ in range(8)]) for i in range(400)]
+    rows += [(i, [30, 0, 0, 0, 0, 0, 0, 0]) for i in range(400, 480)]
+    rows += [rows[0], rows[5], rows[7], (5, [0] * 8), (10, [99] * 8)] + [(15, [50] * 8)] * 9
+    odd = [(None, [1]), (1000, None), (1005, [1, None])]
+    df = spark.createDataFrame([*rows, *odd], "vec_id long, vector array<long>").repartition(5)
     found = sorted(map(tuple, top_inner_products(df, df.where("vec_id % 5 = 0"), 5).collect()))
     assert found == best_by_hand(rows, 5)
-    few = df.where("vec_id < 3")
-    assert top_inner_products(few, few.where("vec_id = 0")).count() == 2
+    few = df.where("vec_id BETWEEN 1 AND 3")
+    assert top_inner_products(few, few.where("vec_id = 1")).count() == 2
     assert top_inner_products(df.limit(0), df.limit(0)).count() == 0
 
 
 def test_short_vectors_are_never_multiplied():
-    vectors = np.concatenate([np.full((10, 4), 100), np.ones((5000, 4))]).astype(int)
-    queries = np.array([[3, 3, 3, 3]])
-    best = search(np.array([-1]), queries, np.array([-np.inf]), np.arange(5010), vectors, np.eye(4), 5)
+    values = np.concatenate([np.full((10, 4), 100), np.ones((5000, 4))]).astype(int)
+    candidates = Vectors(np.arange(5010), np.zeros(5010), values)
+    asked = Vectors(np.array([-1]), np.zeros(1), np.array([[3, 3, 3, 3]]))
+    best = search(asked, np.array([-np.inf]), candidates, np.eye(4), 5)
     assert best.rows[:, 2].tolist() == [0, 1, 2, 3, 4]
+
+
+def test_short_vectors_are_never_sent(spark):
+    asked = spark.createDataFrame([(0, -5.0), (0, 2.0), (2, 3.0), (3, 8.0)], "block int, needed double")
+    chunks = spark.createDataFrame([(0, 9.0), (1, 8.0), (1, 4.0), (4, 3.0), (5, 1.0)], "chunk int, length double")
+    cells = {(0, 0), (0, 1), (0, 4), (0, 5), (2, 0), (2, 1), (2, 4), (3, 0), (3, 1)}
+    for side in matched_cells(asked, chunks):
+        assert {(r.block, r.chunk) for r in side.collect()} == cells
+    floor = np.array([10.0, 0.0, -np.inf, 5.0])
+    needed = least_lengths(np.array([[3, 4], [3, 4], [3, 4], [0, 0]]), floor)
+    assert np.allclose(needed, [2, 0, -np.inf, -np.inf], atol=1e-5) and (needed[:2] < [2, 0]).all()

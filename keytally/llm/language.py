@@ -4,7 +4,7 @@ A text is a vector of hashed letter n-grams (one to three characters), weighted
 and scaled to length one.  Every language has several centroids, found by clustering
 labelled texts, so that different kinds of text don't blur into one.  A text takes the
 language of the centroid with the largest cosine and is rejected where even that one is
-farther away than labelled texts of its length ever are.
+much farther away than most labelled texts of its length are.
 """
 
 from __future__ import annotations
@@ -23,10 +23,13 @@ BUCKETS = 4096
 CENTROIDS = 4
 #: Labelled texts of each language from which its centroids are made.
 TEXTS_PER_LANGUAGE = 400
+PARTIAL_SAMPLES = 64
 CHARACTERS_AT_ONCE = 500_000
 UNDETERMINED = "und"
-#: A text is rejected below this share of the smallest cosine that labelled texts of its length have.
-REJECT_BELOW = 0.5
+#: A cluster with less than this share of its language's texts holds mislabelled ones or junk.
+LEAST_CLUSTER = 0.05
+#: A text is rejected below this share of the median cosine of labelled texts of its length.
+REJECT_BELOW = 0.4
 
 
 def runs_of_text(texts: Sequence[str | None]) -> Iterator[tuple[int, int, str, np.ndarray]]:
@@ -118,16 +121,37 @@ def length_class(counts: np.ndarray) -> np.ndarray:
 
 
 def cluster(rows: np.ndarray, k: int, rounds: int = 15) -> np.ndarray:
-    """``k`` unit centroids of unit rows, begun from rows far apart."""
-    chosen = [unit(rows.mean(0, keepdims=True))[0]]
-    for _ in range(min(k, len(rows)) - 1):
-        chosen.append(rows[(rows @ np.array(chosen).T).max(1).argmin()])
-    centroids = np.array(chosen)
-    for _ in range(rounds):
+    """Up to ``k`` unit centroids of unit rows, begun from rows far apart.
+
+    Rows of very small clusters are left out, and the others clustered again: a few texts in
+    another language would otherwise get a centroid of their own under the wrong name.
+    """
+    while True:
+        chosen = [unit(rows.mean(0, keepdims=True))[0]]
+        for _ in range(min(k, len(rows)) - 1):
+            chosen.append(rows[(rows @ np.array(chosen).T).max(1).argmin()])
+        centroids = np.array(chosen)
+        for _ in range(rounds):
+            own = (rows @ centroids.T).argmax(1)
+            centroids = unit(np.array([rows[own == i].mean(0) if (own == i).any() else c
+                                       for i, c in enumerate(centroids)]))
         own = (rows @ centroids.T).argmax(1)
-        centroids = unit(np.array([rows[own == i].mean(0) if (own == i).any() else c
-                                   for i, c in enumerate(centroids)]))
-    return centroids
+        large = np.bincount(own, minlength=len(centroids)) >= LEAST_CLUSTER * len(rows)
+        if large[own].all():
+            return centroids[large]
+        rows = rows[large[own]]
+
+
+def least_cosines(cosines: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """For each length class the cosine below which a text is rejected; it never falls with length.
+
+    Texts shorter than any labelled one are not rejected, since nothing is known of their cosines.
+    """
+    middle = np.array([np.median(cosines[classes == c]) if (classes == c).any() else 1 for c in range(40)])
+    middle[classes.max() + 1:] = middle[classes.max()]
+    least = np.minimum.accumulate(middle[::-1])[::-1] * REJECT_BELOW
+    least[:classes.min()] = 0
+    return least
 
 
 def fit_languages(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE,
@@ -159,9 +183,12 @@ def fit_languages(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE,
                 yield pd.DataFrame({"lang": batch["lang"].array[first:first + len(counts)],
                                     "counts": [c.astype("<f4").tobytes() for c in counts]})
 
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= per_language).select("doc_id").distinct())
+    # Chosen among some partitions each, then among those, so that no task reads ids from all.
+    picked = labelled.select("doc_id", "lang", (F.spark_partition_id() % PARTIAL_SAMPLES).alias("part"))
+    for group in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        picked = picked.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    picked = picked.select("doc_id").distinct()
     # At most per_language ids for each language are sent to the texts.
     sample = (labelled.join(F.broadcast(picked), "doc_id", "left_semi").select("text", "lang")
               .mapInPandas(counted, "lang string, counts binary").collect())
@@ -174,11 +201,7 @@ def fit_languages(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE,
         languages += [lang] * len(found[-1])
     model = LanguageModel(languages, np.concatenate(found), weights, np.zeros(40))
     if languages:
-        cosines, classes = (rows @ model.centroids.T).max(1), length_class(counts)
-        lowest = np.array([cosines[classes == c].min() if (classes == c).any() else 1 for c in range(40)])
-        lowest[classes.max() + 1:] = lowest[classes.max()]
-        # No text may be as near as longer ones and still be rejected.
-        least = np.minimum.accumulate(lowest[::-1])[::-1] * REJECT_BELOW
+        least = least_cosines((rows @ model.centroids.T).max(1), length_class(counts))
         model = LanguageModel(languages, model.centroids, weights, least)
     return model
 

@@ -29,6 +29,17 @@ def test_languages(make_docs):
     assert rows[4].lang_pred in WORDS and all(r.rejected for r in rows.values())
 
 
+def test_a_language_not_taught_is_rejected_despite_wrong_labels(make_docs):
+    rng = random.Random(7)
+    lengths = [2, 5, 20, 60]
+    taught = [(i, made_text(rng, "aa", lengths[i % 4]), "aa") for i in range(200)]
+    mislabelled = [(200 + i, made_text(rng, "bb", 20), "aa") for i in range(4)]
+    model = fit_languages(make_docs(*taught, *mislabelled))
+    asked = make_docs(*[(i, made_text(rng, "aa bb".split()[i % 2], lengths[i // 2 % 4])) for i in range(80)])
+    found = with_language(asked, model)
+    assert found.where("language.rejected <> (doc_id % 2 = 1)").count() == 0
+
+
 def test_filter_keeps_rows_and_columns(odd_docs, make_docs):
     kept = keep_known_languages(odd_docs)  # no row has a language to learn from
     assert kept.columns == odd_docs.columns and kept.count() == 0

@@ -179,6 +179,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     longest = Vectors.of(chunks.orderBy(F.desc("length"), "vec_id", "row").limit(LONGEST_FIRST)
                          .select("vec_id", "row", "vector").toPandas(), width)
 
+    blocks = 1 + count // QUERIES_IN_BLOCK
+
     def with_floor(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             own = Vectors.of(batch, width)
@@ -187,8 +189,11 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
 
     asked = stage(asked.mapInPandas(with_floor, "vec_id long, vector array<long>, copies long, row long, "
                                                 "floor double, needed double")
-                  .repartitionByRange(1 + count // QUERIES_IN_BLOCK, "needed", "vec_id", "row")
-                  .withColumn("block", F.spark_partition_id()), "query-floors")
+                  .repartitionByRange(blocks, "needed", "vec_id", "row")
+                  .withColumn("part", F.spark_partition_id()), "query-floors")
+    # Neighbouring partitions form one block where there are more of them than blocks.
+    parts = 1 + (asked.agg(F.max("part")).first()[0] or 0)
+    asked = asked.withColumn("block", F.floor(F.col("part") * min(blocks, parts) / parts).cast("int")).drop("part")
     asked, candidates = matched_cells(asked, chunks)
 
     def cell(some_queries: pd.DataFrame, some_vectors: pd.DataFrame) -> pd.DataFrame:

@@ -32,9 +32,10 @@ from keytally.plans import (
     user_functions,
 )
 from keytally.streaming import jobs as streams
+from keytally.streaming import resends as resend_stream
 
 MODULES = (lines, activity_periods, resends, records, learners, sales, counter_sales, sql_jobs, user_functions,
-           ingest, daily_merge, streams)
+           ingest, daily_merge, streams, resend_stream)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

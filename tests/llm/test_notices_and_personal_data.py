@@ -8,6 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from keytally.llm.licence_texts import APACHE, BSD, GPL, ISC, MIT
 from keytally.llm.licences import EXACT, scan_licences
 from keytally.llm.personal_data import (
     KINDS, fit_numbers, listed, redact, with_personal_data, without_personal_data)
@@ -43,6 +44,26 @@ def test_similar_notices(make_docs):
     assert {r.doc_id: r.labels for r in scan_licences(docs).collect()} == {1: ["apache"], 2: ["mit"], 3: []}
 
 
+def test_whole_licence_texts_with_changed_words(make_docs):
+    rng = random.Random(21)
+
+    def changed(text):
+        """The second half of a notice and more, with one word of 25 replaced, one added and one left out."""
+        words = text.split()[12:]
+        for i in range(5, len(words) - 25, 25):
+            words[i] = "holder"
+            words[i + 8] += " further"
+            words[i + 16] = ""
+        return "intro text " * rng.randint(0, 40) + " ".join(words) + " and code of the program follows"
+
+    texts = {"mit": MIT, "bsd": BSD, "apache": APACHE, "gpl": GPL, "isc": ISC}
+    shuffled = MIT.split()
+    rng.shuffle(shuffled)
+    docs = make_docs(*enumerate([*map(changed, texts.values()), " ".join(shuffled), " ".join(MIT.split()[:60][20:])]))
+    found = {r.doc_id: set(r.labels) for r in scan_licences(docs).collect()}
+    assert [found[i] for i in range(7)] == [{"mit"}, {"bsd"}, {"apache"}, {"gpl"}, {"isc"}, set(), set()]
+
+
 def luhn(number):
     total = 0
     for i, d in enumerate(reversed(number)):

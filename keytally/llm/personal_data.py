@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from keytally.llm.staging import documents, stage
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents with runs of digits from which the trees learn, at most about this many.
-LEARN_FROM = 20_000
 LEAST_RIGHT = 0.95
 LEAST_SPANS = 20
 TREES = 10
@@ -31,6 +29,8 @@ CONTEXT = 24
 REGROUPED = 2
 SIGNS = ("", "", "", "", "", " ", " ", "-")
 MOST_DIGITS = 19
+#: Numbers that fail Luhn's sum for each that passes it by chance.
+FAIL_FOR_PASS = 9
 
 # Runs are taken whole or not at all (possessive), so that no text makes a pattern go back.
 EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -41,6 +41,8 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 INTERNATIONAL = r"\+[0-9](?:[ ().-]*+[0-9]){8}"
 DIGIT_RUN = r"(?<![0-9A-Za-z.])\+?\(?[0-9][ ().0-9-]{5,}[0-9](?![0-9A-Za-z])"
 GROUP = r"\+?\(?[0-9]+\)?"
+#: Stands in every text that holds a card, a phone number or a run of digits.
+ANY_NUMBER = r"[0-9][ ().0-9-]{5}"
 NUMBER_WORDS = r"(?i)(?:phone|tel|call|mobile|cell|fax|dial|whatsapp)[^0-9]*$"
 
 #: Runs that are surely no phone number: IP addresses, dates, amounts and decimals, four groups of four.
@@ -163,16 +165,19 @@ def regrouped(number: Column) -> Column:
 
 
 def known_spans(text: Column) -> Column:
-    """Spans known to be right or wrong, as (span, label).
+    """Spans known to be right or wrong, as (span, label, weight).
 
     Each number of the strict patterns is put beside itself: the spans that hold one of the two
     are right, with or without a phone number's country code; those that cut or join them are
     wrong, unless they look the same.  Spans of dates, amounts and the like are no phone numbers,
     and neither are a phone number's digits in chance groups.
-    Of those that fail Luhn's sum a ninth counts as wrong cards, as many as pass it by chance.
+    Those that fail Luhn's sum are wrong cards.  Each weighs a ninth of any other span, so that
+    together they weigh as much as the wrong ones that pass it by chance.
     Nothing is said of other runs, which may well be phone numbers.
     """
     look = lambda value: F.regexp_replace(value, "[0-9]", "0")
+    known = lambda s, label, weight=FAIL_FOR_PASS: F.struct(
+        s.alias("span"), label.cast("double").alias("label"), F.lit(weight).alias("weight"))
 
     def beside_itself(number: Column) -> Column:
         value = F.ltrim(number["value"], F.lit("+"))
@@ -183,49 +188,43 @@ def known_spans(text: Column) -> Column:
         unlike = lambda s: ~look(s["value"]).isin(look(value), look(national))
         chance = F.filter(regrouped(number), lambda s: (number["kind"] == 3) & unlike(s))
         return F.concat(
-            F.transform(F.filter(F.flatten(proposals(F.array(run))), lambda s: right(s) | unlike(s)),
-                        lambda s: F.struct(s.alias("span"), right(s).cast("double").alias("label"))),
-            F.transform(chance, lambda s: F.struct(s.alias("span"), F.lit(0.0).alias("label"))))
+            F.transform(F.filter(F.flatten(proposals(F.array(run))), lambda s: right(s) | unlike(s)), lambda s: known(s, right(s))),
+            F.transform(chance, lambda s: known(s, F.lit(0))))
 
     numbers = F.filter(strict_spans(text), lambda s: s["kind"] >= 2)
     others = F.filter(digit_runs(text), lambda run: ~run["value"].startswith("+"))
     no_phones = F.filter(others, lambda run: run["value"].rlike(NO_PHONE))
-    wrong = F.concat(
-        F.filter(F.flatten(proposals(others)), lambda s: (s["kind"] == 2) & ~F.call_function("luhn_check", digits(s["value"]))
-                 & (F.pmod(F.xxhash64(s["value"]), F.lit(9)) == 0)),
-        F.filter(F.flatten(proposals(no_phones)), lambda s: s["kind"] == 3))
-    return F.concat(F.flatten(F.transform(numbers, beside_itself)),
-                    F.transform(wrong, lambda s: F.struct(s.alias("span"), F.lit(0.0).alias("label"))))
+    no_cards = F.filter(F.flatten(proposals(others)), lambda s: (s["kind"] == 2) & ~F.call_function("luhn_check", digits(s["value"])))
+    return F.concat(
+        F.flatten(F.transform(numbers, beside_itself)),
+        F.transform(no_cards, lambda s: known(s, F.lit(0), 1)),
+        F.transform(F.filter(F.flatten(proposals(no_phones)), lambda s: s["kind"] == 3), lambda s: known(s, F.lit(0))))
 
 
-def fit_numbers(docs: DataFrame, learn_from: int = LEARN_FROM) -> NumberModel | None:
-    """Trees and thresholds from about ``learn_from`` of the texts that hold runs of digits.
+def fit_numbers(docs: DataFrame) -> NumberModel | None:
+    """Trees and thresholds from all texts that hold numbers.
 
-    Texts with international numbers, with cards and with other runs each give up to a third, so
-    that rare numbers are learned too.
+    Spans that the trees can't tell apart are one row, which weighs as much as all of them.  So the
+    trees learn from a table that grows with the ways to write a number, not with the texts.
     A kind has no threshold if the texts hold too few of its numbers to learn from, or if none is
     right often enough.  None if no kind has one.
     """
     text = F.col("text")
-    holds = F.when(text.rlike(INTERNATIONAL), 3).when(text.rlike(CARD), 2).when(text.rlike(DIGIT_RUN), 1).otherwise(0)
-    counts = dict(docs.groupBy(holds.alias("holds")).count().collect())  # at most four rows
-    share = F.lit(0.0)
-    for kind in (1, 2, 3):
-        share = F.when(holds == kind, learn_from / 3 / max(counts.get(kind, 0), 1)).otherwise(share)
-    some = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(10 ** 12)) < share * 10 ** 12)
-    spans = some.select(F.xxhash64("text").alias("text_hash"), F.explode(known_spans(F.col("text"))).alias("known"))
-    features = [f"f{i}" for i in range(len(format_features(F.col("known.span"))))]
-    rows = stage(spans.select((F.pmod("text_hash", F.lit(3)) == 0).alias("apart"), "known.label", "known.span.kind",
-                              *[c.alias(n) for c, n in zip(format_features(F.col("known.span")), features)]), "digit-runs")
+    spans = docs.where(text.rlike(ANY_NUMBER)).select(
+        (F.pmod(F.xxhash64(text), F.lit(3)) == 0).alias("apart"), F.explode(known_spans(text)).alias("known"))
+    columns = {f"f{i}": c for i, c in enumerate(format_features(F.col("known.span")))}
+    features = list(columns)
+    rows = stage(spans.select("apart", "known.label", "known.weight", "known.span.kind", *[c.alias(n) for n, c in columns.items()])
+                 .groupBy("apart", "label", "kind", *features).agg((F.sum("weight") / FAIL_FOR_PASS).alias("n")), "digit-runs")
     learn = rows.where("NOT apart")
-    seen = {(kind, label): n for kind, label, n in learn.groupBy("kind", "label").count().collect()}
+    seen = {(kind, label): n for kind, label, n in learn.groupBy("kind", "label").agg(F.sum("n")).collect()}
     kinds = [kind for kind in (2, 3) if seen.get((kind, 1.0), 0) >= LEAST_SPANS]
     if not kinds or sum(n for (_, label), n in seen.items() if label == 0) < LEAST_SPANS:
         return None
     vectors = VectorAssembler(inputCols=features, outputCol="features")
-    model = GBTClassifier(maxIter=TREES, maxDepth=3, seed=1).fit(vectors.transform(learn))
+    model = GBTClassifier(maxIter=TREES, maxDepth=3, seed=1, weightCol="n").fit(vectors.transform(learn))
     steps = rows.where("apart").groupBy("kind", F.round(tree_score(model, [F.col(n) for n in features]), 2).alias("score")).agg(
-        F.sum("label").alias("right"), F.count("*").alias("all")).orderBy(F.desc("score")).collect()
+        F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("all")).orderBy(F.desc("score")).collect()
     thresholds = {}
     for kind in kinds:
         for _, score, right, here in (s for s in steps if s["kind"] == kind):  # at most a few hundred steps of 0.01

@@ -138,7 +138,14 @@ def test_ordinary_numbers_are_left_alone(make_docs):
 def test_rare_phones_are_learned(make_docs):
     # Numbers made up for the test; one text of 75 holds one.
     docs = make_docs(*[(i, f"text {i} from +1 ({200 + i // 10}) 555-{1000 + i} now" if i % 75 == 0 else f"text {i}") for i in range(3000)])
-    model = fit_numbers(docs, learn_from=150)
+    model = fit_numbers(docs)
+    assert model is not None and 3 in model[1]
+
+
+def test_phones_in_few_of_many_texts_with_numbers_are_learned(make_docs):
+    # Numbers made up for the test; those of twenty digits are no phone numbers.
+    phone = lambda i: f" from +1 ({200 + i // 40}) 555-{1000 + i // 40 % 9000}" if i % 600 == 0 else ""
+    model = fit_numbers(make_docs(*[(i, f"at 2015-03-01 +{10 ** 19 + i}{phone(i)} now") for i in range(24_000)]))
     assert model is not None and 3 in model[1]
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keytally.functions.numbers import count_or_zero
+from keytally.operators.layout import tasks_for
 from keytally.plans.lines import FILE_DATE
 from keytally.session import job_folder
 from keytally.sources import collector
@@ -58,7 +59,7 @@ def stays(df: DataFrame, most_days_apart: int = 7) -> DataFrame:
     """Runs of days of each user in each city (user_id, city_id, from_day, to_day); a day more than
     ``most_days_apart`` after the one before it starts a new stay."""
     by_day = Window.partitionBy("user_id", "city_id").orderBy("day")
-    days = dated_lines(df).where("user_id <> ''").distinct()
+    days = dated_lines(df).where("user_id <> ''").distinct().repartition(tasks_for(df), "user_id", "city_id")
     starts = (F.datediff("day", F.lag("day").over(by_day)) > most_days_apart).cast("int")
     return (days.withColumn("starts", starts).withColumn("stay", F.coalesce(F.sum("starts").over(by_day), F.lit(0)))
             .groupBy("user_id", "city_id", "stay").agg(F.min("day").alias("from_day"), F.max("day").alias("to_day"))

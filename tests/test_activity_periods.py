@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 
+from keytally.operators import layout
 from keytally.plans import activity_periods as periods
 from keytally.plans.counter_sales import plain_name, seller_level_shift
 from keytally.plans.records import learner_id_typos
@@ -41,6 +42,14 @@ def test_stays_meet_across_buckets_once(spark):
     assert got == [("u", "a", "b", days[0], days[-1])]
 
 
+def test_stays_take_more_tasks_for_more_lines(spark, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_IN_TASK", 10)
+    at, day = dt.datetime(2016, 3, 1), dt.date(2016, 1, 5)
+    found = periods.stays(made_lines(spark, *[(f"log-{day}", at, "a", f"u{n}") for n in range(95)]))
+    assert found.rdd.getNumPartitions() == 10
+    assert sorted(map(tuple, found.collect())) == sorted((f"u{n}", "a", day, day) for n in range(95))
+
+
 def test_stored_sketches_answer_any_span(spark, mid_dir, tmp_path):
     df = read_table(spark, mid_dir, ACTIVITY_LINES)
     periods.store_daily_users(df, str(tmp_path / "daily"))

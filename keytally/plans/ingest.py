@@ -19,7 +19,7 @@ from keytally.functions.dates import parse_date_text
 from keytally.functions.numbers import parse_int32
 from keytally.functions.text import ASCII_WS_CHARS
 from keytally.operators.aggregates import latest_per_key_sum
-from keytally.operators.layout import hash_order, number_rows
+from keytally.operators.layout import hash_order, number_rows, tasks_for
 from keytally.operators.transforms import expand_with_constant
 from keytally.plans.lines import city_rollup, city_rollup_from_text, lines
 from keytally.sources.tables import ACTIVITY_LINES, SALE_RECORDS, read_table
@@ -42,8 +42,12 @@ def ingest_lines(df: DataFrame, table_dir: str, load: str = "all") -> tuple[Data
     ``load`` names the set of files that ``df`` holds.  Loading it again replaces its rows;
     other loads stay, also where they landed on the same days.  Returns the typed activity table and the quarantine table, both read back from
     ``table_dir``.
+
+    A task sorts its lines by day to write them, so lines are first dealt out by day and id.
     """
-    parsed = collector.parse_lines(df.select("line_id", "file_name", "landed_at", "line"))
+    by_day = df.select("line_id", "file_name", "landed_at", "line").repartitionByRange(
+        tasks_for(df), F.to_date("landed_at"), "line_id")
+    parsed = collector.parse_lines(by_day)
     rows = parsed.select(
         "line_id", "file_name", "landed_at", "city_id", "school_id", "user_id", "cnt_text",
         parse_int32("cnt_text").alias("cnt"),

@@ -43,6 +43,16 @@ def test_ingest_typed_and_quarantine(spark, odd_dir):
     assert typed2.select("line_id").distinct().count() == n_typed
 
 
+def test_ingest_writes_a_day_in_one_piece(spark):
+    # Lines made up for the test; every input partition holds lines of each day.
+    days = [dt.datetime(2016, 3, d, 6) for d in (1, 2, 3)]
+    rows = [(n, "log", days[n % 3], f"c\ts\tu{n}\t1") for n in range(240)]
+    df = spark.createDataFrame(rows, "line_id long, file_name string, landed_at timestamp, line string").repartition(4, "line_id")
+    typed, _ = ingest.ingest_lines(df, fresh("days"))
+    assert len(typed.inputFiles()) == 3
+    assert sorted(r.line_id for r in typed.collect()) == list(range(240))
+
+
 def test_rollup_from_ingested_table(spark, odd_dir):
     typed, _ = ingest.ingest_lines(read_table(spark, odd_dir, ACTIVITY_LINES), fresh("typed"))
     assert_same_rows(ingest.city_rollup_from_ingested(typed), odd_dir, sql_text("city_rollup"))

@@ -114,8 +114,8 @@ def city_buckets(df: DataFrame, n: int = 2) -> DataFrame:
 
 
 def rebalanced(df: DataFrame, counts: tuple[int, ...] = (5, 2)) -> DataFrame:
-    """The records redistributed over 5 and then 2 partitions."""
-    return rebalance_rows(df.select(*RECORD_COLUMNS), *counts)
+    """The records redistributed over 5 and then 2 partitions, those of a school sent together."""
+    return rebalance_rows(df.select(*RECORD_COLUMNS), *counts, near=["city_id", "school_id"])
 
 
 def bucket_sizes(df: DataFrame, n: int = 2) -> DataFrame:

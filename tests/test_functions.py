@@ -228,6 +228,32 @@ def test_rebalance_partition_counts(spark):
     assert "Repartition 5" in plan and "Repartition 2" in plan
 
 
+def test_rebalanced_records_of_one_school_are_sent_together(spark):
+    schema = ("rec_id bigint, city_id string, school_id string, user_id string, cnt string, "
+              "loaded_at timestamp")
+    rows = [(i, f"c{i * 7919 % 20}" if i % 50 else None, f"s{i % 3}", f"u{i % 7}", None,
+             dt.datetime(2016, 1, 1)) for i in range(4000)]
+    rows += rows[:100]
+    placed = [record_jobs.rebalanced(spark.createDataFrame(given, schema).coalesce(1)).select(
+        "rec_id", "city_id", "school_id", F.spark_partition_id().alias("part")).collect()
+        for given in (rows, rows[::-1])]
+    got = placed[0]
+    assert sorted(r.rec_id for r in got) == sorted(r[0] for r in rows)
+    assert abs(sum(1 if r.part else -1 for r in got)) <= 5
+    # Each of the 2 partitions gets the schools one by one from each of the 5 before.
+    schools = [(r.city_id, r.school_id) for r in got]
+    assert sum(a != b for a, b in zip(schools, schools[1:])) < 2 * 5 * len(set(schools))
+    # The order in which rows arrive doesn't change where they go.
+    assert sorted((r.rec_id, r.part) for r in got) == sorted((r.rec_id, r.part) for r in placed[1])
+
+
+def test_many_small_partitions_are_dealt_out_evenly(spark):
+    df = spark.range(0, 60, 1, 60).toDF("rec_id")
+    for n in (2, 3, 7):
+        sizes = rebalance(df, n, near=["rec_id"]).groupBy(F.spark_partition_id()).count().collect()
+        assert len(sizes) == n and max(r["count"] for r in sizes) <= -(-60 // n)
+
+
 def test_latest_per_key_independent_of_partitioning(spark):
     rows = [(i, f"c{i % 3}", f"s{i % 5}", f"u{i % 7}", str(i % 11), dt.datetime(2016, 1, 1))
             for i in range(1, 400)]
